@@ -104,7 +104,12 @@ def fx_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return quality.check_report(_models(spark, tables_dir, run_ts).relations(), run_ts.date())
+    """The checks run after the build, over the tables it wrote."""
+    warehouse = Warehouse(spark, run_folder(spark, "check_report"))
+    result = build_plan.full_build(
+        spark, read_raw(spark, tables_dir), read_rates(spark, tables_dir), run_ts, warehouse, fail_on_error=False
+    )
+    return result.report
 
 
 def full_build(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -115,3 +120,430 @@ def full_build(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAU
     return result.summary
 
 
+
+
+# --- staging drill-downs and profiles -------------------------------------------
+
+
+def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import rejected_rows
+
+    return rejected_rows(read_raw(spark, tables_dir))
+
+
+def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import raw_profile as profile
+
+    return profile(read_raw(spark, tables_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import exact_duplicate_rows as dups
+
+    return dups(read_raw(spark, tables_dir))
+
+
+def duplicate_transaction_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import duplicate_transaction_keys as dups
+
+    return dups(_staging(spark, tables_dir))
+
+
+def unparsed_purchase_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import unparsed_purchase_dates as unparsed
+
+    return unparsed(read_raw(spark, tables_dir))
+
+
+def unmapped_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import unmapped_codes as unmapped
+
+    return unmapped(read_raw(spark, tables_dir))
+
+
+def price_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import price_rule_violations as violations
+
+    return violations(_staging(spark, tables_dir))
+
+
+def product_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import product_category_conflicts as conflicts
+
+    return conflicts(_staging(spark, tables_dir))
+
+
+def rate_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import rate_key_duplicates as dups
+
+    return dups(read_rates(spark, tables_dir))
+
+
+def deletion_reason_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import deletion_reason_violations as violations
+
+    return violations(read_table(spark, tables_dir, "deletion_requests"))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import late_arrivals as late
+
+    return late(_staging(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import load_audit as audit
+
+    return audit(read_raw(spark, tables_dir))
+
+
+# --- marts -------------------------------------------------------------------------
+
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import daily_sales as mart
+
+    return mart(master_orders(spark, tables_dir))
+
+
+def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import monthly_category_sales as mart
+
+    return mart(master_orders(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import payment_method_mix as mart
+
+    return mart(master_orders(spark, tables_dir))
+
+
+def top_products_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    from tillroll.operators.marts import top_products_by_category as mart
+
+    return mart(master_orders(spark, tables_dir), k)
+
+
+def top_customers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    from tillroll.operators.marts import top_customers as mart
+
+    return mart(master_users(spark, tables_dir), k)
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import customer_cohorts as mart
+
+    m = _models(spark, tables_dir)
+    return mart(m.staging, m.users)
+
+
+def purchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import purchase_intervals as mart
+
+    return mart(_staging(spark, tables_dir))
+
+
+def segment_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import segment_revenue_monthly as mart
+
+    m = _models(spark, tables_dir)
+    return mart(m.orders, m.users)
+
+
+def order_header(spark: SparkSession, tables_dir: str, grain: list[str] | None = None) -> DataFrame:
+    from tillroll.operators.marts import order_header as mart
+
+    return mart(master_orders(spark, tables_dir), grain)
+
+
+def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import approx_daily_users as mart
+
+    return mart(master_orders(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.marts import approx_price_quantiles as mart
+
+    return mart(master_orders(spark, tables_dir))
+
+
+# --- monitoring ----------------------------------------------------------------------
+
+
+def freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from tillroll.operators.monitoring import freshness as check
+
+    m = _models(spark, tables_dir)
+    return check(m.staging, m.orders, now)
+
+
+def volume_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import volume_drift as drift
+
+    return drift(_staging(spark, tables_dir))
+
+
+def key_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import key_health as health
+
+    m = _models(spark, tables_dir)
+    return health(m.staging, m.users, m.orders)
+
+
+def null_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import null_drift as drift
+
+    return drift(_staging(spark, tables_dir))
+
+
+def anomaly_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import append_metrics, daily_metrics
+
+    path = run_folder(spark, "anomaly_metrics_log") + "/daily_metrics"
+    return append_metrics(spark, daily_metrics(_staging(spark, tables_dir)), path)
+
+
+def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import daily_metrics
+    from tillroll.operators.monitoring import metric_anomalies as flag
+
+    return flag(daily_metrics(_staging(spark, tables_dir)))
+
+
+# --- status updates ------------------------------------------------------------------
+
+
+def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_status_updates")
+
+
+def incremental_merge(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from tillroll.operators import status
+
+    merged = status.incremental_merge(master_orders(spark, tables_dir), _updates(spark, tables_dir), run_ts)
+    path = run_folder(spark, "incremental_merge") + "/master_orders_merged"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_merge_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    updates = _updates(spark, tables_dir)
+    state_dir = run_folder(spark, "incremental_merge_batches")
+    # Merge the first half of the arrival days, stop, then resume from the marker.
+    days = updates.select(F.to_date("loaded_at").alias("d")).agg(F.min("d"), F.max("d")).first()
+    if days[0] is not None:
+        midpoint = days[0] + (days[1] - days[0]) / 2
+        status.merge_status_batches(spark, updates, state_dir, through_day=midpoint)
+    state = status.merge_status_batches(spark, updates, state_dir)
+    orders = master_orders(spark, tables_dir)
+    if state is None:
+        return orders.select(
+            "order_master_id", "source_transaction_id", "order_status", "original_final_price",
+            F.lit(None).cast("date").alias("applied_on"),
+        )
+    return status.apply_batch_state(orders, state)
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    history = status.order_history(_updates(spark, tables_dir), _staging(spark, tables_dir))
+    path = run_folder(spark, "order_history") + "/order_history"
+    return status.append_history(spark, history, path)
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    history = status.order_history(_updates(spark, tables_dir), _staging(spark, tables_dir))
+    return status.order_status_transitions(history)
+
+
+def orphan_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    return status.orphan_status_updates(_updates(spark, tables_dir), _staging(spark, tables_dir))
+
+
+def _merged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    return status.merge_status(master_orders(spark, tables_dir), _updates(spark, tables_dir), DEFAULT_RUN_TS)
+
+
+def refund_rates_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    return status.refund_rates_by_category(_merged_orders(spark, tables_dir))
+
+
+def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import status
+
+    return status.order_status_summary(_merged_orders(spark, tables_dir))
+
+
+# --- history and privacy ---------------------------------------------------------------
+
+DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+
+def scd2_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.scd2_users(_staging(spark, tables_dir))
+
+
+def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.scd2_products(_staging(spark, tables_dir))
+
+
+def users_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.users_as_of(_staging(spark, tables_dir), as_of)
+
+
+def segment_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.segment_migrations(history.scd2_users(_staging(spark, tables_dir)))
+
+
+def late_dimension_repair(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.late_dimension_repair(_staging(spark, tables_dir), cutoff)
+
+
+def gdpr_delete(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from tillroll.operators import privacy
+
+    users = privacy.flag_deleted_users(
+        master_users(spark, tables_dir), read_table(spark, tables_dir, "deletion_requests"), run_ts
+    )
+    return users.select("user_master_id", "source_user_id", "is_deleted", "deleted_at", "deleted_reason")
+
+
+def orders_without_deleted_users(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from tillroll.operators import privacy
+
+    m = _models(spark, tables_dir, run_ts)
+    users = privacy.flag_deleted_users(m.users, read_table(spark, tables_dir, "deletion_requests"), run_ts)
+    kept = privacy.orders_without_deleted_users(m.orders, users)
+    return kept.select("order_master_id", "source_transaction_id", "user_master_id", "order_date", "final_price_gbp")
+
+
+# --- partial writes ----------------------------------------------------------------------
+
+DEFAULT_BACKFILL = (dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+
+
+def partition_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.plans import incremental
+
+    orders = master_orders(spark, tables_dir).select(
+        "order_master_id", "source_transaction_id", "order_date", "original_final_price", "final_price_gbp"
+    )
+    return incremental.partition_by_date(spark, orders, run_folder(spark, "partition_by_date") + "/master_orders")
+
+
+BACKFILL_COLUMNS = [
+    "order_master_id", "source_transaction_id", "user_master_id", "product_master_id", "order_date",
+    "original_final_price", "final_price_gbp", "dbt_processed_at",
+]
+
+
+def backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = DEFAULT_BACKFILL[0],
+    end: dt.date = DEFAULT_BACKFILL[1],
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    previous_run_ts: dt.datetime = DEFAULT_RUN_TS - dt.timedelta(days=1),
+) -> DataFrame:
+    from tillroll.plans import incremental
+
+    path = run_folder(spark, "backfill") + "/master_orders"
+    # The table as an earlier full build left it, then the range rebuilt with this run's time.
+    earlier = _models(spark, tables_dir, previous_run_ts).orders.select(*BACKFILL_COLUMNS)
+    incremental.write_by_date(earlier, path)
+    rebuilt = _models(spark, tables_dir, run_ts).orders.select(*BACKFILL_COLUMNS)
+    return incremental.backfill_orders(spark, rebuilt, path, start, end)
+
+
+def incremental_staging(spark: SparkSession, tables_dir: str, watermark: dt.datetime | None = None) -> DataFrame:
+    from tillroll.plans import incremental
+
+    target = run_folder(spark, "incremental_staging") + "/stg_transactions"
+    raw = read_raw(spark, tables_dir)
+    if watermark is not None:
+        spark.createDataFrame([{"watermark": watermark.isoformat()}]).coalesce(1).write.mode("overwrite").json(
+            target + "/_watermark"
+        )
+    return incremental.incremental_staging(spark, raw, target).rows
+
+
+def stored_check_failures(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from tillroll.plans.review import store_check_failures
+
+    root = run_folder(spark, "stored_check_failures")
+    return store_check_failures(spark, _models(spark, tables_dir, run_ts).relations(), run_ts.date(), root)
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+
+def _raw_stream(spark: SparkSession, tables_dir: str):
+    from tillroll.schemas import RAW_SCHEMA
+    from tillroll.streaming.jobs import stream_table
+
+    return stream_table(spark, tables_dir, "raw_transactions", RAW_SCHEMA)
+
+
+def stream_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.streaming import jobs
+
+    root = run_folder(spark, "stream_staging")
+    jobs.run_staging(_raw_stream(spark, tables_dir), root + "/stg_transactions", root + "/_checkpoint")
+    return spark.read.parquet(root + "/stg_transactions")
+
+
+def stream_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.streaming import jobs
+
+    root = run_folder(spark, "stream_rejected_rows")
+    jobs.run_quarantine(_raw_stream(spark, tables_dir), root + "/rejected", root + "/_checkpoint")
+    return spark.read.parquet(root + "/rejected")
+
+
+def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.streaming import jobs
+
+    root = run_folder(spark, "stream_daily_sales")
+    jobs.run_daily_sales(spark, _raw_stream(spark, tables_dir), root + "/daily_sales", root + "/_checkpoint")
+    return jobs.read_daily_sales(spark, root + "/daily_sales")
+
+
+def stream_user_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.streaming import jobs
+
+    root = run_folder(spark, "stream_user_metrics")
+    jobs.run_user_metrics(spark, _raw_stream(spark, tables_dir), root + "/state", root + "/_checkpoint")
+    return jobs.read_user_metrics(spark, root + "/state")
+
+
+def stream_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.streaming import jobs
+
+    root = run_folder(spark, "stream_status_merge")
+    schema = _updates(spark, tables_dir).schema
+    updates = jobs.stream_table(spark, tables_dir, "order_status_updates", schema)
+    jobs.run_status_merge(spark, updates, root + "/overlay", root + "/_checkpoint")
+    return jobs.read_merged_orders(spark, master_orders(spark, tables_dir), root + "/overlay")

@@ -104,13 +104,21 @@ USERS_SCHEMA = _schema(USERS_DDL)
 PRODUCTS_SCHEMA = _schema(PRODUCTS_DDL)
 ORDERS_SCHEMA = _schema(ORDERS_DDL)
 
-# Table metadata recorded with each master table.
+# Table metadata recorded with each master table ('owner' itself is reserved by Spark).
 TABLE_METADATA = {
-    "master_users": {"owner": "data-engineering", "grain": "one row per source_user_id", "version": "1"},
+    "master_users": {
+        "tillroll.owner": "data-engineering",
+        "tillroll.grain": "one row per source_user_id",
+        "tillroll.version": "1",
+    },
     "master_products": {
-        "owner": "data-engineering",
-        "grain": "one row per source_product_id and category",
-        "version": "1",
+        "tillroll.owner": "data-engineering",
+        "tillroll.grain": "one row per source_product_id and category",
+        "tillroll.version": "1",
+    },
+    "master_orders": {
+        "tillroll.owner": "data-engineering",
+        "tillroll.grain": "one row per staged line item",
+        "tillroll.version": "1",
     },
-    "master_orders": {"owner": "data-engineering", "grain": "one row per staged line item", "version": "1"},
 }
