@@ -82,7 +82,10 @@ def full_build(
     Raises :class:`ChecksFailed` after writing everything when an error-level
     check fails and ``fail_on_error`` is set; the report and tables stay.
     """
-    staging = publish_staging(stage_transactions(raw, run_ts))
+    # Staging feeds both dimensions, the fact and the checks: compute it once,
+    # write it, and let every reader scan the written copy.
+    warehouse.write(stage_transactions(raw, run_ts), "staging", "stg_transactions")
+    staging = publish_staging(warehouse.read("staging", "stg_transactions"))
     users = enforce_schema(build_users(staging, run_ts), USERS_SCHEMA, "master_users")
     products = enforce_schema(build_products(staging, run_ts), PRODUCTS_SCHEMA, "master_products")
     warehouse.write(users, "master", "master_users", metadata=TABLE_METADATA["master_users"])
