@@ -140,16 +140,23 @@ def purchase_intervals(staging: DataFrame) -> DataFrame:
 
 
 def segment_revenue_monthly(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Monthly GBP revenue and buyers per customer segment of the order's user."""
-    segments = users.select("user_master_id", "customer_segment")
-    joined = orders.select("user_master_id", "order_date", "final_price_gbp").join(
-        segments, "user_master_id", "left"
-    )
-    return joined.groupBy(_month("order_date").alias("order_month"), "customer_segment").agg(
+    """Monthly GBP revenue and buyers per customer segment of the order's user.
+
+    Orders are first reduced to one row per (user, month), so the join to the
+    user table sees each user once a month however many line items they have,
+    and a hot account cannot skew it.
+    """
+    per_user_month = orders.groupBy("user_master_id", _month("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("line_items"),
-        F.count_distinct("user_master_id").alias("users"),
         F.sum("final_price_gbp").cast(SUM_TYPE).alias("revenue_gbp"),
     )
+    segments = users.select("user_master_id", "customer_segment")
+    joined = per_user_month.join(segments, "user_master_id", "left")
+    return joined.groupBy("order_month", "customer_segment").agg(
+        F.sum("line_items").cast("long").alias("line_items"),
+        F.count("user_master_id").alias("users"),
+        F.sum("revenue_gbp").cast(SUM_TYPE).alias("revenue_gbp"),
+    )
 
 
 def order_header(orders: DataFrame, grain: list[str] | None = None) -> DataFrame:

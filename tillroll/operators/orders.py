@@ -77,4 +77,5 @@ def build_orders(
 ) -> DataFrame:
     """One row per staging row and matching product row, in USD and GBP at ``rate``."""
     keyed = attach_user_keys(attach_product_keys(staging, products), users)
-    return keyed.select(*order_columns(rate, run_ts))
+    # Bind the rate once so the one-value subquery is planned once, not per use.
+    return keyed.withColumn("_rate", rate).select(*order_columns(F.col("_rate"), run_ts))

@@ -20,14 +20,21 @@ def spread(df: DataFrame) -> DataFrame:
     on one core. Large tables are split into many scan tasks already, so for
     them this adds nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
+
+
+# Hand-kept lookups stay small whatever the data volume; their scans are not spread.
+FIXED_SIZE_TABLES = {"exchange_rates"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return df if name in FIXED_SIZE_TABLES else spread(df)
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
