@@ -248,3 +248,21 @@ def test_history_rerun_adds_no_versions(spark, sf001, name):
     n1 = append_history(spark, h, path).count()
     n2 = append_history(spark, h, path).count()
     assert n1 == n2 == h.count()
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+def test_stepwise_history_equals_closed_form(spark, sf001, steps):
+    from tillroll.plans import history_jobs
+
+    stg = queries.stg_transactions(spark, sf001)
+    lo, hi = stg.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    cuts = [lo + (hi - lo) * (i + 1) / steps for i in range(steps - 1)] + [None]
+    users_root = run_folder(spark, "law_step_users")
+    products_root = run_folder(spark, "law_step_products")
+    for cut in cuts:
+        users = history_jobs.advance_user_history(spark, stg, users_root, through=cut)
+        products = history_jobs.advance_product_history(spark, stg, products_root, through=cut)
+    # A rerun after the last load changes nothing.
+    users = history_jobs.advance_user_history(spark, stg, users_root)
+    assert rows_of(history_jobs.user_history_view(users)) == rows_of(history.scd2_users(stg))
+    assert rows_of(history_jobs.product_history_view(products)) == rows_of(history.scd2_products(stg))

@@ -392,16 +392,29 @@ DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
+def _midpoint_load(staging: DataFrame) -> dt.datetime | None:
+    lo, hi = staging.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    return None if lo is None else lo + (hi - lo) / 2
+
+
 def scd2_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillroll.operators import history
+    """Segment history advanced load by load: half the loads, a stop, then the rest."""
+    from tillroll.plans import history_jobs
 
-    return history.scd2_users(_staging(spark, tables_dir))
+    stg = _staging(spark, tables_dir)
+    root = run_folder(spark, "scd2_users")
+    history_jobs.advance_user_history(spark, stg, root, through=_midpoint_load(stg))
+    return history_jobs.user_history_view(history_jobs.advance_user_history(spark, stg, root))
 
 
 def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillroll.operators import history
+    """Price and discount history advanced load by load: half the loads, a stop, then the rest."""
+    from tillroll.plans import history_jobs
 
-    return history.scd2_products(_staging(spark, tables_dir))
+    stg = _staging(spark, tables_dir)
+    root = run_folder(spark, "scd2_products")
+    history_jobs.advance_product_history(spark, stg, root, through=_midpoint_load(stg))
+    return history_jobs.product_history_view(history_jobs.advance_product_history(spark, stg, root))
 
 
 def users_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -413,7 +426,7 @@ def users_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAU
 def segment_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import history
 
-    return history.segment_migrations(history.scd2_users(_staging(spark, tables_dir)))
+    return history.segment_migrations(scd2_users(spark, tables_dir))
 
 
 def late_dimension_repair(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
