@@ -44,3 +44,11 @@ def orders_without_deleted_users(orders: DataFrame, users: DataFrame) -> DataFra
     """Orders whose user is not flagged deleted (rows without a user key stay)."""
     deleted = users.where(F.col("is_deleted")).select("user_master_id")
     return orders.join(deleted, "user_master_id", "left_anti")
+
+
+def erasure_reason_check(users: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """The warn-level check on deleted users' reasons, as one graded report row."""
+    from tillroll.operators.quality import CATALOGUE, check_counts, grade
+
+    checks = [c for c in CATALOGUE if c.relation == "master_users" and c.column == "deleted_reason"]
+    return grade(check_counts({"master_users": users}, today or dt.date.today(), checks))

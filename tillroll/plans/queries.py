@@ -126,9 +126,12 @@ def full_build(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAU
 
 
 def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows, written to a quarantine table and read back."""
     from tillroll.operators.profiling import rejected_rows
 
-    return rejected_rows(read_raw(spark, tables_dir))
+    warehouse = Warehouse(spark, run_folder(spark, "rejected_raw_rows"))
+    warehouse.write(rejected_rows(read_raw(spark, tables_dir)), "quarantine", "rejected_raw_rows")
+    return warehouse.read("quarantine", "rejected_raw_rows")
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,9 +189,12 @@ def deletion_reason_violations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late line items, written as a side table and read back."""
     from tillroll.operators.profiling import late_arrivals as late
 
-    return late(_staging(spark, tables_dir))
+    warehouse = Warehouse(spark, run_folder(spark, "late_arrivals"))
+    warehouse.write(late(_staging(spark, tables_dir)), "staging", "late_arrivals")
+    return warehouse.read("staging", "late_arrivals")
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,12 +442,17 @@ def late_dimension_repair(spark: SparkSession, tables_dir: str, cutoff: dt.datet
 
 
 def gdpr_delete(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the user table with deletion flags, then grade the deleted users' reasons (warn level)."""
     from tillroll.operators import privacy
 
     users = privacy.flag_deleted_users(
         master_users(spark, tables_dir), read_table(spark, tables_dir, "deletion_requests"), run_ts
     )
-    return users.select("user_master_id", "source_user_id", "is_deleted", "deleted_at", "deleted_reason")
+    warehouse = Warehouse(spark, run_folder(spark, "gdpr_delete"))
+    warehouse.write(users, "master", "master_users")
+    flagged = warehouse.read("master", "master_users")
+    warehouse.write(privacy.erasure_reason_check(flagged), "audit", "deleted_reason_check")
+    return flagged.select("user_master_id", "source_user_id", "is_deleted", "deleted_at", "deleted_reason")
 
 
 def orders_without_deleted_users(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
