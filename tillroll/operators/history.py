@@ -199,3 +199,25 @@ def keys_before_repair(staging: DataFrame, cutoff: dt.datetime) -> DataFrame:
         F.when(~F.col("user_repaired"), F.col("user_master_id")).alias("user_master_id"),
         F.when(~F.col("product_repaired"), F.col("product_master_id")).alias("product_master_id"),
     )
+
+
+def product_price_drift(history: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """History versions whose mean price moved by more than ``threshold`` (relative) from the version before.
+
+    The window partitions by product and category and runs over that pair's
+    versions only.
+    """
+    w = Window.partitionBy("source_product_id", "category").orderBy("valid_from")
+    with_prev = history.select(
+        "source_product_id",
+        "category",
+        "valid_from",
+        F.lag("avg_price").over(w).alias("previous_avg_price"),
+        "avg_price",
+    )
+    # Relative to the old price's size, so a negative old mean keeps the direction right.
+    change = (F.col("avg_price") - F.col("previous_avg_price")) / F.abs(F.col("previous_avg_price"))
+    return with_prev.where(
+        F.col("previous_avg_price").isNotNull() & (F.col("previous_avg_price") != 0) & (F.abs(change) > threshold)
+    ).select("source_product_id", "category", "valid_from", "previous_avg_price", "avg_price",
+             change.cast("double").alias("change"))

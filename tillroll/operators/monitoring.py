@@ -224,3 +224,57 @@ def append_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFr
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path).select("metric_date", "metric_name", "metric_value")
+
+
+GUEST_ACCOUNT = "00000000"
+
+
+def guest_account_share(staging: DataFrame, guest: str = GUEST_ACCOUNT) -> DataFrame:
+    """Per load day: the shared guest account's share of staged rows and of USD revenue.
+
+    The guest account is one buyer id carrying a large slice of all rows; this
+    watches that hot key. One aggregation per day, no join.
+    """
+    is_guest = F.col("user_id") == F.lit(guest)
+    value = cents("final_price")
+    per_day = staging.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_guest).alias("guest_rows"),
+        F.sum(value).cast(SUM_TYPE).alias("revenue_usd"),
+        F.coalesce(F.sum(F.when(is_guest, value)), F.lit(0)).cast(SUM_TYPE).alias("guest_revenue_usd"),
+    )
+    return per_day.select(
+        "load_date",
+        F.col("rows").cast("long"),
+        F.col("guest_rows").cast("long"),
+        (F.col("guest_rows") / F.col("rows")).cast("double").alias("guest_row_share"),
+        "revenue_usd",
+        "guest_revenue_usd",
+        F.when(F.col("revenue_usd") != 0, F.col("guest_revenue_usd") / F.col("revenue_usd"))
+        .cast("double")
+        .alias("guest_revenue_share"),
+    )
+
+
+def load_gaps(raw: DataFrame) -> DataFrame:
+    """Each load with the time since the previous one and the daily loads it skipped.
+
+    Loads run daily; a failed load shows as a gap of more than a day, after
+    which one load carries several days of rows. The window runs over the
+    distinct load times, a series bounded by the calendar.
+    """
+    loads = raw.groupBy(F.col("LOADED_AT").alias("loaded_at")).agg(F.count(F.lit(1)).alias("rows"))
+    w = Window.orderBy("loaded_at")
+    previous = F.lag("loaded_at").over(w)
+    hours = F.timestamp_diff("MINUTE", previous, F.col("loaded_at")) / F.lit(60.0)
+    with_gap = loads.select("loaded_at", previous.alias("previous_loaded_at"), hours.alias("gap_hours"), "rows")
+    missed = F.when(F.col("gap_hours").isNull(), F.lit(0)).otherwise(
+        F.greatest(F.round(F.col("gap_hours") / 24).cast("long") - 1, F.lit(0))
+    )
+    return with_gap.select(
+        "loaded_at",
+        "previous_loaded_at",
+        F.col("gap_hours").cast("double"),
+        missed.cast("long").alias("missed_loads"),
+        F.col("rows").cast("long"),
+    )

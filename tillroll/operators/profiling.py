@@ -232,4 +232,23 @@ __all__ = [
     "late_arrivals",
     "load_audit",
     "rejected_rows",
+    "redelivered_rows",
 ]
+
+
+def redelivered_rows(raw: DataFrame) -> DataFrame:
+    """Line items identical in every field but LOADED_AT that more than one load delivered."""
+    fields = [c for c in RAW_COLUMNS if c != "LOADED_AT"]
+    per_row = raw.groupBy(*fields).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("LOADED_AT").alias("loads"),
+        F.min("LOADED_AT").alias("first_loaded_at"),
+        F.max("LOADED_AT").alias("last_loaded_at"),
+    )
+    return per_row.where(F.col("loads") > 1).select(
+        *fields,
+        F.col("copies").cast("long"),
+        F.col("loads").cast("long"),
+        "first_loaded_at",
+        "last_loaded_at",
+    )

@@ -571,3 +571,30 @@ def stream_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = jobs.stream_table(spark, tables_dir, "order_status_updates", schema)
     jobs.run_status_merge(spark, updates, root + "/overlay", root + "/_checkpoint")
     return jobs.read_merged_orders(spark, master_orders(spark, tables_dir), root + "/overlay")
+
+
+# --- operational reports of this library's own -------------------------------------
+
+
+def guest_account_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import guest_account_share as share
+
+    return share(_staging(spark, tables_dir))
+
+
+def load_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.monitoring import load_gaps as gaps
+
+    return gaps(read_raw(spark, tables_dir))
+
+
+def redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators.profiling import redelivered_rows as redelivered
+
+    return redelivered(read_raw(spark, tables_dir))
+
+
+def product_price_drift(spark: SparkSession, tables_dir: str, threshold: float = 0.2) -> DataFrame:
+    from tillroll.operators import history
+
+    return history.product_price_drift(history.scd2_products(_staging(spark, tables_dir)), threshold)
