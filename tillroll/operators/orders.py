@@ -1,11 +1,10 @@
 """The line-item order fact.
 
-Keys are deterministic MD5s, so the user key is computed from the row itself
-(every staged user is in the user dimension built from the same staging); only
-the product join is real, because a product sold under two categories has two
-dimension rows and must double its order rows. That join is an equi-join on
-product_id that adaptive execution turns into a broadcast when the product
-table is small and splits when one product is hot.
+Keys are deterministic MD5s, so the user and product keys are computed from
+the row itself (every staged user and product is in the dimensions built from
+the same staging). The only join left is to the products sold under more than
+one category, which must multiply their order rows; see
+:func:`attach_product_keys`.
 """
 
 from __future__ import annotations
@@ -51,13 +50,29 @@ def order_columns(rate: Column, run_ts: dt.datetime) -> list[Column]:
 
 
 def attach_product_keys(staging: DataFrame, products: DataFrame) -> DataFrame:
-    """Staging rows joined to every product row of their product_id (left join)."""
-    dim = products.select(
-        F.col("source_product_id").alias("product_id"),
-        F.col("product_master_id"),
-        F.col("category").alias("product_category"),
+    """Each staging row once per product row of its product_id.
+
+    A product with one category has one dimension row, whose category is the
+    row's own; only products sold under several categories multiply rows. So
+    the join is to the (small) table of those products with their category
+    list, a bounded list since categories are a fixed set, and each row is
+    exploded over its product's categories. The fact is never shuffled by
+    product when that table fits a broadcast; adaptive execution checks.
+    Requires ``products`` to be built from the same staging rows.
+    """
+    dim = products.select(F.col("source_product_id").alias("product_id"), F.col("category"))
+    several = (
+        dim.groupBy("product_id")
+        .agg(F.sort_array(F.collect_set("category")).alias("_categories"))
+        .where(F.size("_categories") > 1)
+    )
+    joined = staging.join(several, "product_id", "left")
+    categories = F.coalesce(F.col("_categories"), F.array(F.col("category")))
+    return joined.select(
+        *staging.columns,
+        md5_key("product_id").alias("product_master_id"),
+        F.explode(categories).alias("product_category"),
     )
-    return staging.join(dim, "product_id", "left")
 
 
 def attach_user_keys(staging: DataFrame, users: DataFrame | None) -> DataFrame:
