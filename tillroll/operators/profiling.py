@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.codes import DELETION_REASONS, PAYMENT_METHODS, map_category, map_payment_method
 from tillroll.functions.dates import parse_day_month_year
-from tillroll.operators.staging import rejected_rows, required_present
+from tillroll.operators.staging import required_present
 from tillroll.schemas import RAW_COLUMNS
 
 STAGING_COMPARED = [
@@ -219,22 +219,6 @@ def load_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "raw_profile",
-    "exact_duplicate_rows",
-    "duplicate_transaction_keys",
-    "unparsed_purchase_dates",
-    "unmapped_codes",
-    "price_rule_violations",
-    "product_category_conflicts",
-    "rate_key_duplicates",
-    "deletion_reason_violations",
-    "late_arrivals",
-    "load_audit",
-    "rejected_rows",
-    "redelivered_rows",
-]
-
 
 def redelivered_rows(raw: DataFrame) -> DataFrame:
     """Line items identical in every field but LOADED_AT that more than one load delivered."""

@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import ntz
-from tillroll.operators import currency, dimensions, orders, quality, staging
+from tillroll.operators import currency, staging
 from tillroll.plans import build as build_plan
 from tillroll.runtime import run_folder
 from tillroll.sources import landing
@@ -127,10 +126,8 @@ def full_build(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAU
 
 def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw rows, written to a quarantine table and read back."""
-    from tillroll.operators.profiling import rejected_rows
-
     warehouse = Warehouse(spark, run_folder(spark, "rejected_raw_rows"))
-    warehouse.write(rejected_rows(read_raw(spark, tables_dir)), "quarantine", "rejected_raw_rows")
+    warehouse.write(staging.rejected_rows(read_raw(spark, tables_dir)), "quarantine", "rejected_raw_rows")
     return warehouse.read("quarantine", "rejected_raw_rows")
 
 
