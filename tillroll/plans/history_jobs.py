@@ -3,9 +3,9 @@
 Each run takes the loads after the stored marker (up to ``through``), works
 out the tracked values after each of those loads from the stored running
 totals, collapses runs of equal values, closes the current versions that
-change and opens the new ones. The new history, totals and marker are written
-as a new step folder; the marker is written last, so a run that stops midway
-is simply repeated from the same marker. Processing several pending loads in
+change and opens the new ones. The new history and totals are written to a
+new step folder and the marker naming them is written last, so a run that
+stops midway is simply repeated from the same marker. Processing several pending loads in
 one run gives the same versions as processing them one at a time, because the
 values after every load are computed, not only after the last one.
 """
@@ -26,6 +26,8 @@ from tillroll.functions.money import SUM_TYPE, cents, mean_cents, mean_whole_via
 
 @dataclass
 class HistoryStore:
+    """Step folders under ``root`` and a marker naming the parts of the last committed step."""
+
     spark: SparkSession
     root: str
 
@@ -39,19 +41,19 @@ class HistoryStore:
             return {}
         return row.asDict() if row else {}
 
-    def step_path(self, through: dt.datetime, part: str) -> str:
-        return f"{self.root.rstrip('/')}/step={through:%Y%m%dT%H%M%S%f}/{part}"
+    def step_path(self, step: int, part: str) -> str:
+        return f"{self.root.rstrip('/')}/step={step:06d}/{part}"
+
+    def read(self, marker: dict, part: str) -> DataFrame | None:
+        paths = [p for p in (marker.get(part) or "").split(",") if p]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self, part: str) -> DataFrame | None:
-        m = self.marker()
-        return self.spark.read.parquet(m[part]) if m.get(part) else None
+    def write(self, df: DataFrame, step: int, part: str) -> DataFrame:
+        path = self.step_path(step, part)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-    def commit(self, through: dt.datetime, parts: dict[str, DataFrame]) -> None:
-        marker = {"last_load": through.isoformat()}
-        for name, df in parts.items():
-            path = self.step_path(through, name)
-            df.write.mode("overwrite").parquet(path)
-            marker[name] = path
+    def commit(self, marker: dict) -> None:
         self.spark.createDataFrame([marker]).coalesce(1).write.mode("overwrite").json(self._marker_path())
 
 
@@ -115,36 +117,51 @@ def _fold(
 def advance_user_history(
     spark: SparkSession, staging: DataFrame, root: str, through: dt.datetime | None = None
 ) -> DataFrame:
-    """Advance the segment history stored under ``root`` by the loads after its marker."""
+    """Advance the segment history stored under ``root`` by the loads after its marker.
+
+    The keys first delivered by the pending loads are written as this step's
+    increment, and the history, the order counts and the seen keys are all
+    derived from that written increment rather than from staging again.
+    """
     store = HistoryStore(spark, root)
     marker = store.marker()
     last = dt.datetime.fromisoformat(marker["last_load"]) if marker.get("last_load") else None
+    step = int(marker.get("step") or 0) + 1
     batch = _pending(staging, last, through)
+    seen = store.read(marker, "keys")
     newest = batch.agg(F.max("loaded_at")).first()[0]
     if newest is None:
-        return store.read("history")
+        return store.read(marker, "history")
     firsts = batch.groupBy("user_id", "transaction_id").agg(F.min("loaded_at").alias("load"))
-    seen = store.read("keys")
     if seen is not None:
         firsts = firsts.join(seen, "transaction_id", "left_anti")
-    per_load = firsts.groupBy("user_id", "load").agg(F.count(F.lit(1)).alias("new_orders"))
-    counts = store.read("counts")
+    increment = store.write(firsts, step, "new_keys")
+    per_load = increment.groupBy("user_id", "load").agg(F.count(F.lit(1)).alias("new_orders"))
+    counts = store.read(marker, "counts")
     running = Window.partitionBy("user_id").orderBy("load").rowsBetween(Window.unboundedPreceding, 0)
     with_base = per_load if counts is None else per_load.join(counts, "user_id", "left")
     base = F.coalesce(F.col("orders"), F.lit(0)) if counts is not None else F.lit(0)
     totals = with_base.select("user_id", "load", (base + F.sum("new_orders").over(running)).alias("orders"))
     values = totals.select("user_id", "load", customer_segment("orders").alias("customer_segment"))
-    history = _fold(store.read("history"), values, ["user_id"], ["customer_segment"])
+    history = store.write(_fold(store.read(marker, "history"), values, ["user_id"], ["customer_segment"]), step, "history")
     latest = totals.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("load"))))
     new_counts = latest.where("_rn = 1").select("user_id", "orders")
     if counts is not None:
         new_counts = counts.join(new_counts.withColumnRenamed("orders", "_new"), "user_id", "full_outer").select(
             "user_id", F.coalesce(F.col("_new"), F.col("orders")).alias("orders")
         )
-    new_keys = firsts.select("transaction_id")
-    keys = new_keys if seen is None else seen.unionByName(new_keys)
-    store.commit(newest, {"history": history, "counts": new_counts, "keys": keys})
-    return store.read("history")
+    store.write(new_counts, step, "counts")
+    keys = ",".join(p for p in [marker.get("keys") or "", store.step_path(step, "new_keys")] if p)
+    store.commit(
+        {
+            "step": step,
+            "last_load": newest.isoformat(),
+            "history": store.step_path(step, "history"),
+            "counts": store.step_path(step, "counts"),
+            "keys": keys,
+        }
+    )
+    return history
 
 
 def user_history_view(history: DataFrame) -> DataFrame:
@@ -171,22 +188,27 @@ def _product_values(sums: DataFrame) -> DataFrame:
 def advance_product_history(
     spark: SparkSession, staging: DataFrame, root: str, through: dt.datetime | None = None
 ) -> DataFrame:
-    """Advance the price and discount history stored under ``root`` by the pending loads."""
+    """Advance the price and discount history stored under ``root`` by the pending loads.
+
+    The pending loads' per-load totals are written once as this step's
+    increment; running totals, history and the new stored totals come from it.
+    """
     store = HistoryStore(spark, root)
     marker = store.marker()
     last = dt.datetime.fromisoformat(marker["last_load"]) if marker.get("last_load") else None
-    batch = _pending(staging, last, through)
-    newest = batch.agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return store.read("history")
+    step = int(marker.get("step") or 0) + 1
     keys = ["product_id", "category"]
-    per_load = batch.groupBy(*keys, F.col("loaded_at").alias("load")).agg(
+    per_load = _pending(staging, last, through).groupBy(*keys, F.col("loaded_at").alias("load")).agg(
         F.sum(cents("price")).cast(SUM_TYPE).alias("p_sum"),
         F.count(cents("price")).alias("p_n"),
         F.sum("discount_percentage").alias("d_sum"),
         F.count("discount_percentage").alias("d_n"),
     )
-    sums = store.read("sums")
+    per_load = store.write(per_load, step, "increment")
+    newest = per_load.agg(F.max("load")).first()[0]
+    if newest is None:
+        return store.read(marker, "history")
+    sums = store.read(marker, "sums")
     running = Window.partitionBy(*keys).orderBy("load").rowsBetween(Window.unboundedPreceding, 0)
     measures = ["p_sum", "p_n", "d_sum", "d_n"]
     if sums is not None:
@@ -199,7 +221,9 @@ def advance_product_history(
 
     cum = per_load.select(*keys, "load", *[total(m).alias(m) for m in measures])
     values = _product_values(cum)
-    history = _fold(store.read("history"), values, keys, ["avg_price", "avg_discount_pct"])
+    history = store.write(
+        _fold(store.read(marker, "history"), values, keys, ["avg_price", "avg_discount_pct"]), step, "history"
+    )
     latest = cum.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("load"))))
     new_sums = latest.where("_rn = 1").select(*keys, *measures)
     if sums is not None:
@@ -207,8 +231,16 @@ def advance_product_history(
         new_sums = sums.join(renamed, keys, "full_outer").select(
             *keys, *[F.coalesce(F.col(f"_new_{m}"), F.col(m)).alias(m) for m in measures]
         )
-    store.commit(newest, {"history": history, "sums": new_sums})
-    return store.read("history")
+    store.write(new_sums, step, "sums")
+    store.commit(
+        {
+            "step": step,
+            "last_load": newest.isoformat(),
+            "history": store.step_path(step, "history"),
+            "sums": store.step_path(step, "sums"),
+        }
+    )
+    return history
 
 
 def product_history_view(history: DataFrame) -> DataFrame:

@@ -395,29 +395,22 @@ DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
-def _midpoint_load(staging: DataFrame) -> dt.datetime | None:
-    lo, hi = staging.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    return None if lo is None else lo + (hi - lo) / 2
-
-
 def scd2_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segment history advanced load by load: half the loads, a stop, then the rest."""
+    """Segment history, advanced over every load not yet in the stored history (a first run here)."""
     from tillroll.plans import history_jobs
 
-    stg = _staging(spark, tables_dir)
     root = run_folder(spark, "scd2_users")
-    history_jobs.advance_user_history(spark, stg, root, through=_midpoint_load(stg))
-    return history_jobs.user_history_view(history_jobs.advance_user_history(spark, stg, root))
+    return history_jobs.user_history_view(history_jobs.advance_user_history(spark, _staging(spark, tables_dir), root))
 
 
 def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price and discount history advanced load by load: half the loads, a stop, then the rest."""
+    """Price and discount history, advanced over every load not yet in the stored history."""
     from tillroll.plans import history_jobs
 
-    stg = _staging(spark, tables_dir)
     root = run_folder(spark, "scd2_products")
-    history_jobs.advance_product_history(spark, stg, root, through=_midpoint_load(stg))
-    return history_jobs.product_history_view(history_jobs.advance_product_history(spark, stg, root))
+    return history_jobs.product_history_view(
+        history_jobs.advance_product_history(spark, _staging(spark, tables_dir), root)
+    )
 
 
 def users_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
