@@ -266,3 +266,17 @@ def test_stepwise_history_equals_closed_form(spark, sf001, steps):
     users = history_jobs.advance_user_history(spark, stg, users_root)
     assert rows_of(history_jobs.user_history_view(users)) == rows_of(history.scd2_users(stg))
     assert rows_of(history_jobs.product_history_view(products)) == rows_of(history.scd2_products(stg))
+
+
+def test_master_tables_carry_metadata(spark, sf0001):
+    from tillroll.plans.build import full_build
+    from tillroll.sources.sinks import Warehouse
+    from tillroll.sources.tables import read_rates
+
+    wh = Warehouse(spark, run_folder(spark, "law_metadata"), prefix="law_meta")
+    full_build(spark, read_raw(spark, sf0001), read_rates(spark, sf0001), DEFAULT_RUN_TS, wh, fail_on_error=False)
+    props = wh.table_properties("master", "master_users")
+    assert props["tillroll.grain"] == "one row per source_user_id"
+    assert {"tillroll.owner", "tillroll.version"} <= set(props)
+    with pytest.raises(Exception):
+        full_build(spark, read_raw(spark, sf0001), read_rates(spark, sf0001), DEFAULT_RUN_TS, wh)

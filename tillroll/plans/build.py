@@ -10,6 +10,7 @@ back by the next, which cuts lineage and gives the planner real sizes.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,8 +89,17 @@ def full_build(
     staging = publish_staging(warehouse.read("staging", "stg_transactions"))
     users = enforce_schema(build_users(staging, run_ts), USERS_SCHEMA, "master_users")
     products = enforce_schema(build_products(staging, run_ts), PRODUCTS_SCHEMA, "master_products")
-    warehouse.write(users, "master", "master_users", metadata=TABLE_METADATA["master_users"])
-    warehouse.write(products, "master", "master_products", metadata=TABLE_METADATA["master_products"])
+    # The dimensions do not depend on each other: submit both jobs at once so
+    # their stages share the cluster instead of running back to back.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(warehouse.write, users, "master", "master_users", metadata=TABLE_METADATA["master_users"]),
+            pool.submit(
+                warehouse.write, products, "master", "master_products", metadata=TABLE_METADATA["master_products"]
+            ),
+        ]
+        for f in done:
+            f.result()
     users = warehouse.read("master", "master_users")
     products = warehouse.read("master", "master_products")
     orders = enforce_schema(

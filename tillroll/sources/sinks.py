@@ -7,7 +7,8 @@ metadata (owner, grain, version) can be read back with ``SHOW TBLPROPERTIES``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     prefix: str = "tillroll"
+    _catalog_lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
@@ -66,7 +68,9 @@ class Warehouse:
     ) -> str:
         """Write ``df`` as table ``layer.name``, replacing its old contents."""
         db = self.database(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
+        # Writes may run from several threads; catalog changes go one at a time.
+        with self._catalog_lock:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
         writer = df.write.mode(mode).format("parquet").option("path", self.path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -74,7 +78,8 @@ class Warehouse:
         writer.saveAsTable(table)
         if metadata:
             props = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(metadata.items()))
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
+            with self._catalog_lock:
+                self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
         return self.path(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
