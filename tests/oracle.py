@@ -46,7 +46,10 @@ def normalised(rows) -> list[tuple]:
 def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
     got = normalised(spark_df.collect())
     con = duck(tables_dir)
-    want = normalised(con.execute(sql).fetchall())
+    cursor = con.execute(sql)
+    names = [d[0] for d in cursor.description]
+    assert spark_df.columns == names, f"columns {spark_df.columns} != {names}"
+    want = normalised(cursor.fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"

@@ -186,8 +186,8 @@ def late_dimension_repair(staging: DataFrame, cutoff: dt.datetime) -> DataFrame:
         F.col("transaction_id").alias("source_transaction_id"),
         md5_key("user_id").alias("user_master_id"),
         md5_key("product_id").alias("product_master_id"),
-        ~(F.col("user_first") <= cut).alias("user_repaired"),
-        ~(F.col("product_first") <= cut).alias("product_repaired"),
+        (~(F.col("user_first") <= cut)).alias("user_repaired"),
+        (~(F.col("product_first") <= cut)).alias("product_repaired"),
     )
 
 
