@@ -20,7 +20,12 @@ from tillroll.functions.dates import as_timestamp
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillroll").getOrCreate()
+    from tillroll.runtime import cluster_conf
+
+    builder = SparkSession.builder.appName("tillroll")
+    for key, value in cluster_conf().items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> int:

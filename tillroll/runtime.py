@@ -40,3 +40,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def cluster_conf(total_input_bytes: int | None = None, executor_cores: int | None = None) -> dict[str, str]:
+    """Session settings for large inputs.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones, so the initial shuffle partition count is set generously (about one
+    per 128 MB of input, at least 2000) and left for it to shrink.
+    """
+    partitions = 2000
+    if total_input_bytes:
+        partitions = max(partitions, total_input_bytes // (128 * 1024 * 1024))
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if executor_cores:
+        conf["spark.sql.files.minPartitionNum"] = str(executor_cores * 2)
+    return conf
