@@ -46,12 +46,14 @@ def cluster_conf(total_input_bytes: int | None = None, executor_cores: int | Non
     """Session settings for large inputs.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones, so the initial shuffle partition count is set generously (about one
-    per 128 MB of input, at least 2000) and left for it to shrink.
+    ones, so the initial shuffle partition count is set generously (one per GB
+    of input, between 2000 and 50000: shuffles after partial aggregation are
+    smaller than the input, and more reducers only grow the map-status table)
+    and left for it to shrink.
     """
     partitions = 2000
     if total_input_bytes:
-        partitions = max(partitions, total_input_bytes // (128 * 1024 * 1024))
+        partitions = min(max(partitions, total_input_bytes // (1024**3)), 50000)
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
