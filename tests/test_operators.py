@@ -72,7 +72,7 @@ def test_convert_rounds_half_away(spark):
     assert got == [Decimal("0.23"), Decimal("-0.23")]
 
 
-def test_contract_rejects_changed_columns(spark):
+def test_declared_schema_rejects_changed_columns(spark):
     ok = spark.createDataFrame([], USERS_SCHEMA)
     enforce_schema(ok, USERS_SCHEMA, "master_users")
     with pytest.raises(SchemaMismatch):
