@@ -1,3 +1,5 @@
+-- Exact sums, typed as decimal(28,2).
+SELECT * REPLACE (CAST(revenue_usd AS DECIMAL(28, 2)) AS revenue_usd) FROM (
 WITH stg AS ({staging}),
 first AS (SELECT user_id, CAST(date_trunc('month', min(purchase_date)) AS DATE) AS cohort_month
           FROM stg GROUP BY user_id HAVING min(purchase_date) IS NOT NULL),
@@ -8,3 +10,4 @@ SELECT cohort_month,
        CAST((year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month) AS INTEGER) AS month_offset,
        CAST(count(DISTINCT user_id) AS BIGINT) AS active_users, sum(usd) AS revenue_usd
 FROM rows GROUP BY 1, 2
+)

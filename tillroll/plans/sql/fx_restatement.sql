@@ -1,3 +1,5 @@
+-- Exact sums, typed as decimal(28,2).
+SELECT * REPLACE (CAST(latest_gbp AS DECIMAL(28, 2)) AS latest_gbp, CAST(asof_gbp AS DECIMAL(28, 2)) AS asof_gbp, CAST(difference AS DECIMAL(28, 2)) AS difference) FROM (
 WITH stg AS ({staging}), iv AS ({intervals}),
 rate AS (SELECT CAST(CAST(rate AS VARCHAR) AS DECIMAL(19, 12)) AS r FROM exchange_rates
          WHERE currency_from = 'USD' AND currency_to = 'GBP' AND rate IS NOT NULL AND effective_date IS NOT NULL
@@ -16,3 +18,4 @@ SELECT order_month, CAST(count(*) AS BIGINT) AS line_items,
          - sum(CASE WHEN rate IS NOT NULL THEN CAST(usd * CAST(CAST(rate AS VARCHAR) AS DECIMAL(19, 12)) AS DECIMAL(18, 2)) END)
            AS difference
 FROM rows GROUP BY 1
+)

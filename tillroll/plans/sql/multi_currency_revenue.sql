@@ -1,3 +1,5 @@
+-- Exact sums, typed as decimal(28,2).
+SELECT * REPLACE (CAST(revenue AS DECIMAL(28, 2)) AS revenue) FROM (
 WITH stg AS ({staging}), iv AS ({intervals}),
 cur AS (SELECT DISTINCT currency_to AS currency FROM exchange_rates WHERE currency_from = 'USD' AND currency_to IS NOT NULL),
 rows AS (SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS order_month, purchase_date,
@@ -11,3 +13,4 @@ conv AS (SELECT r.order_month, i.currency_to AS currency, count(*) AS converted_
 SELECT m.order_month, c.currency, CAST(m.line_items AS BIGINT) AS line_items,
        CAST(coalesce(v.converted_items, 0) AS BIGINT) AS converted_items, v.revenue
 FROM months m CROSS JOIN cur c LEFT JOIN conv v ON v.order_month = m.order_month AND v.currency = c.currency
+)
