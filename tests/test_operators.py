@@ -103,3 +103,21 @@ def test_erasure_flags_and_reason_check(spark):
     assert got == {"U1": (True, "typo reason"), "U2": (False, None)}
     report = privacy.erasure_reason_check(flagged).first()
     assert (report.failures, report.status) == (1, "warn")
+
+
+def test_scd2_apply_closes_and_opens_versions(spark):
+    from tillroll.operators.history import scd2_apply
+
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    snap = "k string, seg string"
+    h = scd2_apply(None, spark.createDataFrame([("k1", "A"), ("k2", "B")], snap), ["k"], ["seg"], t1)
+    h = scd2_apply(h, spark.createDataFrame([("k1", "A"), ("k2", "C"), ("k3", "D")], snap), ["k"], ["seg"], t2)
+    h = scd2_apply(h, spark.createDataFrame([("k2", "C"), ("k3", None)], snap), ["k"], ["seg"], t3)
+    got = {(r.k, r.seg, r.valid_from, r.valid_to, r.is_current) for r in h.collect()}
+    assert got == {
+        ("k1", "A", t1, None, True),
+        ("k2", "B", t1, t2, False),
+        ("k2", "C", t2, None, True),
+        ("k3", None, t3, None, True),
+        ("k3", "D", t2, t3, False),
+    }
