@@ -220,7 +220,10 @@ def append_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFr
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        metrics.hint("rebalance", "metric_date").write.mode("overwrite").partitionBy("metric_date").parquet(path)
+        # The log is five rows per day at any data size; spread its day folders
+        # over all cores instead of letting one coalesced task create them all.
+        writers = spark.sparkContext.defaultParallelism
+        metrics.repartition(writers, "metric_date").write.mode("overwrite").partitionBy("metric_date").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path).select("metric_date", "metric_name", "metric_value")
