@@ -5,9 +5,10 @@ out the tracked values after each of those loads from the stored running
 totals, collapses runs of equal values, closes the current versions that
 change and opens the new ones. The new history and totals are written to a
 new step folder and the marker naming them is written last, so a run that
-stops midway is simply repeated from the same marker. Processing several pending loads in
-one run gives the same versions as processing them one at a time, because the
-values after every load are computed, not only after the last one.
+stops midway is simply repeated from the same marker. Processing several
+pending loads in one run gives the same versions as processing them one at a
+time, because the values after every load are computed, not only after the
+last one.
 """
 
 from __future__ import annotations
