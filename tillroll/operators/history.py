@@ -175,19 +175,42 @@ def late_dimension_repair(staging: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     Early dimensions hold the users and products first delivered at or before
     ``cutoff``; a row whose user or product came later has no key until the
-    repair fills it from dimensions built on all rows.
+    repair fills it from dimensions built on all rows. A row loaded at or
+    before the cutoff always finds its user and product in the early
+    dimensions, so only rows loaded after it are looked up, against the
+    distinct early ids.
     """
     cut = ntz(cutoff)
-    first_user = staging.groupBy("user_id").agg(F.min("loaded_at").alias("user_first"))
-    first_product = staging.groupBy("product_id").agg(F.min("loaded_at").alias("product_first"))
-    rows = staging.select("transaction_id", "user_id", "product_id")
-    joined = rows.join(first_user, "user_id", "left").join(first_product, "product_id", "left")
-    return joined.select(
+    early = staging.where(F.col("loaded_at") <= cut)
+    late = staging.where(~(F.col("loaded_at") <= cut))
+    early_users = early.select("user_id").distinct().withColumn("_user_early", F.lit(True))
+    early_products = early.select("product_id").distinct().withColumn("_product_early", F.lit(True))
+    looked_up = (
+        late.select("transaction_id", "user_id", "product_id")
+        .join(early_users, "user_id", "left")
+        .join(early_products, "product_id", "left")
+        .select(
+            "transaction_id",
+            "user_id",
+            "product_id",
+            F.col("_user_early").isNull().alias("user_repaired"),
+            F.col("_product_early").isNull().alias("product_repaired"),
+        )
+    )
+    on_time = early.select(
+        "transaction_id",
+        "user_id",
+        "product_id",
+        F.lit(False).alias("user_repaired"),
+        F.lit(False).alias("product_repaired"),
+    )
+    rows = on_time.unionByName(looked_up)
+    return rows.select(
         F.col("transaction_id").alias("source_transaction_id"),
         md5_key("user_id").alias("user_master_id"),
         md5_key("product_id").alias("product_master_id"),
-        (~(F.col("user_first") <= cut)).alias("user_repaired"),
-        (~(F.col("product_first") <= cut)).alias("product_repaired"),
+        "user_repaired",
+        "product_repaired",
     )
 
 
