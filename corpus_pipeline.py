@@ -16,14 +16,14 @@ from tillroll.llm.texts import written
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The documents with their whole rows in ``_row``, out of the way of the operators' own columns."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    """The documents with their whole rows in ``_document``, out of the way of the operators' own columns."""
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("_document"))
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score less than 0.7 for toxicity."""
     model = toxicity.fit_on_labels(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(packed(docs), model, keep=["_row"]).where("score < 0.7").select("_row.*")
+    return toxicity.score_toxicity(packed(docs), model, keep=["_document"]).where("score < 0.7").select("_document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +34,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_passages(packed(docs), table(spark, sf_dir, "benchmark"), keep=["_row"])
+    found = decontamination.find_passages(packed(docs), table(spark, sf_dir, "benchmark"), keep=["_document"])
     leak = decontamination.is_contaminated(F.col("n_words"), decontamination.hit_words(F.col("hits")))
-    return found.where(~leak).select("_row.*")
+    return found.where(~leak).select("_document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and count the characters anew."""
-    found = secret_scan.find_secrets(packed(docs), keep=["_row"])
-    masked = found.withColumn("_text", secret_scan.redact(F.col("_row.text"), F.col("secrets")))
-    rows = masked.withColumn("_row", F.col("_row").withField("text", F.col("_text")))
+    found = secret_scan.find_secrets(packed(docs), keep=["_document"])
+    masked = found.withColumn("_text", secret_scan.redact(F.col("_document.text"), F.col("secrets")))
+    rows = masked.withColumn("_document", F.col("_document").withField("text", F.col("_text")))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("_row", F.col("_row").withField("n_chars", F.length("_text").cast("long")))
-    return rows.select("_row.*")
+        rows = rows.withColumn("_document", F.col("_document").withField("n_chars", F.length("_text").cast("long")))
+    return rows.select("_document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -92,6 +92,11 @@ def without_copies(texts: list[bytes]) -> list[bytes]:
     return list({smallest(text): text for text in texts}.values())
 
 
+def by_spread(counts: Counter) -> list[tuple[bytes, int]]:
+    """Words and counts, most frequent first and then by word, so that every run gives the same model."""
+    return sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+
+
 def fit_windows(toxic: list[bytes], ordinary: list[bytes], contrast: int = 20) -> WindowModel:
     """Fill the dictionaries. A toxic word is at least ``contrast`` times as widespread in toxic texts."""
     toxic, ordinary = without_copies(toxic), without_copies(ordinary)
@@ -101,10 +106,10 @@ def fit_windows(toxic: list[bytes], ordinary: list[bytes], contrast: int = 20) -
             counts.update(set(words(text)))
     apart = [
         word
-        for word, n in in_toxic.most_common()
+        for word, n in by_spread(in_toxic)
         if n >= max(3, len(toxic) // 50) and n * (len(ordinary) + 1) >= contrast * (in_ordinary[word] + 1) * len(toxic)
     ]
-    common = [word for word, n in in_ordinary.most_common(5000) if n >= max(2, len(ordinary) // 100)]
+    common = [word for word, n in by_spread(in_ordinary)[:5000] if n >= max(2, len(ordinary) // 100)]
     return WindowModel(dictionary(common), dictionary(apart))
 
 
