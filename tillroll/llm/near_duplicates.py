@@ -22,12 +22,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.texts import TextFunction, column, map_texts, written
+from tillroll.llm.texts import TextFunction, column, map_texts, mostly_among, written
 
 SHINGLE = 5
 #: Least similarity as a fraction, so that it is compared without rounding.
@@ -129,38 +129,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _among(rows: DataFrame, row_id: str, ids: DataFrame) -> DataFrame:
-    """Leave out most rows whose id is not among ``ids``, without moving rows.
-
-    The ids are marked in a bitmap of sixteen bits for each of them, 128 MB at
-    most, by their hashes; a few other rows get through.
-    """
-    bits = 1 << min(30, max(15, (16 * ids.count()).bit_length()))
-
-    def place(c: Column) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(bits))
-
-    marks = (
-        ids.select(place(F.col("id")).alias("_place"))
-        .groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_marks"))
-    )
-    spot = F.bitmap_bit_position(place(column(row_id)))
-    byte = F.conv(F.hex(F.substring("_marks", (F.floor(spot / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.floor(byte / F.pow(F.lit(2), spot % 8)) % 2 == 1
-    joined = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place(column(row_id))) == F.col("_bucket"))
-    return joined.where(marked).drop("_bucket", "_marks")
-
-
-def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """The pairs (a, b) that are similar enough; None if no signatures come close."""
     first = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a"), F.col("n").alias("n_a"))
     second = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b"), F.col("n").alias("n_b"))
     sizes = (SIMILAR[1] * F.least("n_a", "n_b") >= SIMILAR[0] * F.greatest("n_a", "n_b"))
     compared = pairs.join(second, "b").join(first, "a").where(sizes).select("a", "b", "sig_a", "sig_b")
     promising = written(compared.mapInArrow(_promising, "a long, b long"), "promising")
+    if promising.isEmpty():
+        return None
     ids = promising.select(F.col("a").alias("id")).union(promising.select("b")).distinct()
-    wanted = _among(texts, "id", ids)
+    wanted = mostly_among(texts, "id", ids)
     both = promising.join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
         wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
     )
@@ -189,9 +168,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     heads = classes.select(F.col("class").alias("id"), "digest")
     signatures = written(with_id.join(heads, ["id", "digest"]).dropDuplicates(["id"]), "signatures")
     members = signatures.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    members = written(members.join(shared, "band"), "members")
     texts = source.where("id is not null").select("id", F.col("text").cast("binary").alias("text"))
 
-    stars, links = None, None
+    stars = None
     for round_ in range(3):
         if stars is None:
             placed = members.withColumn("component", F.col("id"))
@@ -215,13 +196,16 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             pairs = split.join(others, "band").where("id < other and component != other_component")
             pairs = pairs.select(F.col("id").alias("a"), F.col("other").alias("b"))
         found = _links(pairs.distinct(), signatures, texts)
-        links = found if links is None else found.union(stars.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        stars = connected_components(links)
-
-    of_class = classes.join(stars, classes["class"] == stars["node"], "left").select(
-        "digest", F.coalesce("component", "class").alias("component")
-    )
-    grouped = described.select("id", "n", "digest").join(of_class, "digest", "left")
+        if found is not None:
+            known = stars and stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            stars = connected_components(found.union(known) if known else found)
+
+    of_class = classes.withColumn("component", F.col("class"))
+    if stars:
+        of_class = classes.join(stars, classes["class"] == stars["node"], "left").select(
+            "digest", F.coalesce("component", "class").alias("component")
+        )
+    grouped = described.select("id", "n", "digest").join(of_class.select("digest", "component"), "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return grouped.select(
         F.col("id").alias("doc_id"),

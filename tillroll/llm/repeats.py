@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.decontamination import words
-from tillroll.llm.texts import TextFunction, column, map_texts, written
+from tillroll.llm.texts import TextFunction, column, map_texts, mostly_among, written
 
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s|$)[^\n.!?]*)*[.!?]*")
 
 
-def units(text: str, least_words: int) -> list[tuple[int, int, int, int]]:
-    """(start, end, number of words, digest) of each unit that at least ``least_words`` words begin with."""
+def units(text: str, least_words: int) -> list[tuple[int, int, int, int, bool]]:
+    """(start, end, number of words, digest, whether the text has it before) of each unit.
+
+    Units that fewer than ``least_words`` words begin with are left out.
+    """
     found = []
     for match in UNIT.finditer(text):
         parts = words(match[0].encode())
         if parts:
             lead = len(match[0]) - len(match[0].lstrip())
             found.append((match.start() + lead, match.end(), parts))
-    result = []
+    result, seen = [], set()
     for i, (start, end, parts) in enumerate(found):
         following, covered = i + 1, list(parts)
         while len(covered) < least_words and following < len(found):
@@ -38,12 +41,13 @@ def units(text: str, least_words: int) -> list[tuple[int, int, int, int]]:
             following += 1
         if len(covered) >= least_words:
             digest = xxhash.xxh3_64_intdigest(b" ".join(covered))
-            result.append((start, end, len(parts), digest - (1 << 64) if digest >> 63 else digest))
+            result.append((start, end, len(parts), digest - (1 << 64) if digest >> 63 else digest, digest in seen))
+            seen.add(digest)
     return result
 
 
 def _cutter(least_words: int) -> TextFunction:
-    names = ("start", "end", "words", "digest")
+    names = ("start", "end", "words", "digest", "again")
     return lambda texts: [[[dict(zip(names, u, strict=True)) for u in units((t or b"").decode(), least_words)] for t in texts]]
 
 
@@ -53,9 +57,9 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     ``repeats`` lists (start, end, first_doc_id) by start: the characters to
     remove, next to each other taken as one, and the document that first has
     them. The earliest occurrence is the one with the smallest document id, and
-    in a document the first. A document without an id comes after all others.
-    Rows with the same id are versions of one document and do not repeat each
-    other. Null and empty texts repeat nothing.
+    in a document the first. Documents without an id repeat those that have one,
+    but not each other; they share one row. Rows with the same id are versions of
+    one document and do not repeat each other. Null and empty texts repeat nothing.
     """
     unit = T.StructType(
         [
@@ -63,23 +67,21 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             T.StructField("end", T.IntegerType()),
             T.StructField("words", T.IntegerType()),
             T.StructField("digest", T.LongType()),
+            T.StructField("again", T.BooleanType()),
         ]
     )
     source = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text"))
     cut = map_texts(source, "text", lambda: _cutter(least_words), [T.StructField("units", T.ArrayType(unit))], ["id"])
     cut = written(cut, "units")
     all_units = cut.select(F.col("id"), F.inline("units"))
-    place = F.struct(F.col("id").isNull().alias("last"), F.col("id").alias("id"), F.col("start").alias("start"))
-    firsts = (
-        all_units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("latest"))
-        .where("first != latest")
-        .select("digest", "first")
-    )
-    repeated = all_units.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
+    firsts = all_units.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = written(firsts.select("digest", "first"), "repeated_digests")
+    candidates = mostly_among(all_units, "digest", firsts.select(F.col("digest").alias("id")))
+    repeated = candidates.join(firsts, "digest").where("again or id > first or (id is null and first is not null)")
+    repeated = repeated.withColumn("first", F.coalesce("first", "id"))
     spans = repeated.groupBy("id").agg(
         F.sum("words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(F.struct("start", "end", F.col("first.id").alias("first_doc_id")))).alias("spans"),
+        F.array_sort(F.collect_set(F.struct("start", "end", F.col("first").alias("first_doc_id")))).alias("spans"),
     )
     return spans.select(F.col("id").alias("doc_id"), "n_words", joined(F.col("spans")).alias("repeats"))
 

@@ -82,3 +82,26 @@ def bounded_sample(rows: DataFrame, group: str, row_id: str, size: int) -> DataF
     shares = F.create_map(*[x for g, n in counts.items() if g is not None for x in (F.lit(g), F.lit(size / n))] or [F.lit(""), F.lit(0.0)])
     place = F.pmod(F.xxhash64(column(row_id).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return rows.where(column(group).isNotNull() & (place < F.element_at(shares, column(group))))
+
+
+def mostly_among(rows: DataFrame, row_id: str, ids: DataFrame) -> DataFrame:
+    """Leave out most rows whose id is not among ``ids``, without moving rows.
+
+    The ids are marked in a bitmap of sixteen bits for each of them, 128 MB at
+    most, by their hashes; a few other rows get through.
+    """
+    bits = 1 << min(30, max(15, (16 * ids.count()).bit_length()))
+
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(bits))
+
+    marks = (
+        ids.select(place(F.col("id")).alias("_place"))
+        .groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_marks"))
+    )
+    spot = F.bitmap_bit_position(place(column(row_id)))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(spot / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), spot % 8)) % 2 == 1
+    joined = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place(column(row_id))) == F.col("_bucket"))
+    return joined.where(marked).drop("_bucket", "_marks")
