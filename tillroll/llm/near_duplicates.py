@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +69,13 @@ def signature(values: np.ndarray) -> np.ndarray:
 
 def _describer() -> TextFunction:
     def describe(texts: list[bytes | None]) -> tuple[list, ...]:
-        counts, digests, signatures, bands = [], [], [], []
+        counts, digests, signatures, bands, bits = [], [], [], [], []
         for text in texts:
             values = shingles(text)
             counts.append(len(values))
             if not len(values):
-                digests.append(None), signatures.append(None), bands.append(None)
+                for column_ in (digests, signatures, bands, bits):
+                    column_.append(None)
                 continue
             least = signature(values)
             keys = (least.reshape(BANDS, ROWS) * BAND_FACTORS).sum(axis=1, dtype=np.uint64)
@@ -82,18 +83,20 @@ def _describer() -> TextFunction:
             digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
             signatures.append(least.astype(np.uint16).tobytes())
             bands.append(keys.view(np.int64))
-        return counts, digests, signatures, bands
+            bits.append(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64))
+        return counts, digests, signatures, bands, bits
 
     return describe
 
 
-def least_matches(n: int) -> int:
+def least_matches(n: int, p: float = SIMILAR[0] / SIMILAR[1]) -> int:
     """Fewest matches among ``n`` hashes that leave a pair a chance of more than ``MISS`` to be similar enough.
 
-    With all similarities equally likely beforehand, the chance after m matches
-    is that of at most m successes in n + 1 trials at the least similarity.
+    ``p`` is the chance of a match at the least similarity. With all chances
+    equally likely beforehand, that of at least ``p`` after m matches is the
+    chance of at most m successes in n + 1 trials with ``p``.
     """
-    p, chance = SIMILAR[0] / SIMILAR[1], 0.0
+    chance = 0.0
     for m in range(n + 1):
         chance += comb(n + 1, m) * p**m * (1 - p) ** (n + 1 - m)
         if chance > MISS:
@@ -129,12 +132,16 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sizes_fit(first: str, second: str) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return SIMILAR[1] * F.least(first, second) >= SIMILAR[0] * F.greatest(first, second)
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame | None:
     """The pairs (a, b) that are similar enough; None if no signatures come close."""
     first = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sig_a"), F.col("n").alias("n_a"))
     second = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sig_b"), F.col("n").alias("n_b"))
-    sizes = (SIMILAR[1] * F.least("n_a", "n_b") >= SIMILAR[0] * F.greatest("n_a", "n_b"))
-    compared = pairs.join(second, "b").join(first, "a").where(sizes).select("a", "b", "sig_a", "sig_b")
+    compared = pairs.join(second, "b").join(first, "a").where(_sizes_fit("n_a", "n_b")).select("a", "b", "sig_a", "sig_b")
     promising = written(compared.mapInArrow(_promising, "a long, b long"), "promising")
     if promising.isEmpty():
         return None
@@ -161,6 +168,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         T.StructField("digest", T.BinaryType()),
         T.StructField("signature", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
+        T.StructField("bits", T.ArrayType(T.LongType())),
     ]
     described = written(map_texts(source, "text", _describer, made, ["id"]), "described")
     with_id = described.where("id is not null and n > 0")
@@ -168,8 +176,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     heads = classes.select(F.col("class").alias("id"), "digest")
     signatures = written(with_id.join(heads, ["id", "digest"]).dropDuplicates(["id"]), "signatures")
     members = signatures.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(shared, "band"), "members")
+    # The text that others were copied from shares the most bands with them, and is closest to them all.
+    central = members.groupBy("id").agg(F.sum("size").alias("shared"))
+    members = written(members.drop("size").join(central, "id"), "central_members")
     texts = source.where("id is not null").select("id", F.col("text").cast("binary").alias("text"))
 
     stars = None
@@ -178,9 +189,9 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             placed = members.withColumn("component", F.col("id"))
         else:
             placed = members.join(stars, members["id"] == stars["node"], "left").select(
-                "id", "band", F.coalesce("component", "id").alias("component")
+                "id", "band", "shared", F.coalesce("component", "id").alias("component")
             )
-        first = F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")
+        first = F.xxhash64("id") if round_ else -F.col("shared")
         order = F.struct(first.alias("order"), "id", "component")
         pivots = (
             placed.groupBy("band")
@@ -192,9 +203,14 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             pairs = placed.join(pivots, "band").where("component != pivot_component").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
         else:
             split = written(placed.join(pivots.select("band"), "band"), "split_buckets")
-            others = split.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            pairs = split.join(others, "band").where("id < other and component != other_component")
-            pairs = pairs.select(F.col("id").alias("a"), F.col("other").alias("b"))
+            split = split.join(signatures.select("id", "n", *[F.get("bits", i).alias(f"bits{i}") for i in range(2)]), "id")
+            others = split.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "bits0", "bits1")])
+            # The last bit of each hash is the first batch: similar texts agree in most, others in half of them.
+            apart = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(2))
+            agree = apart <= HASHES - least_matches(HASHES, (1 + SIMILAR[0] / SIMILAR[1]) / 2)
+            pairs = split.join(others, "band").where("id < other_id and component != other_component")
+            pairs = pairs.where(agree & _sizes_fit("n", "other_n"))
+            pairs = pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b"))
         found = _links(pairs.distinct(), signatures, texts)
         if found is not None:
             known = stars and stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
