@@ -121,41 +121,53 @@ def peel(difference: Column, size: Column | int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, one_round)
 
 
-def recover_difference(first: Column, second: Column) -> Column:
-    """The digests in which two versions differ, as (n, digest), from their sketches.
+def sketch(digests: Column) -> Column:
+    """The stored sketch of a version: its non-empty cells."""
+    return cells(entries(digests, 1, SIZE))
 
-    Starts with the stored size and takes a sketch four times as large whenever
-    peeling gets stuck. A sketch with several cells for each digest of both
-    versions always ends it but for about one pair in a million; then null.
+
+def subtract(first: Column, second: Column) -> Column:
+    """The cells of the first sketch less those of the second."""
+    negative = F.transform(second, lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["digest"].alias("digest")))
+    return cells(F.concat(first, negative))
+
+
+def recover_difference(first: Column, second: Column, first_sketch: Column, second_sketch: Column) -> Column:
+    """The digests in which two versions differ, as (n, digest).
+
+    Peels the difference of the stored sketches, and takes sketches four times
+    as large whenever peeling gets stuck. Sketches with several cells for each
+    digest of both versions always end it but for about one pair in a million;
+    then null.
     """
     most = F.greatest(F.lit(4 * SIZE), 16 * (F.size(first) + F.size(second)))
-    tries = F.sequence(F.lit(0), F.ceil(F.log(4.0, most / SIZE)).cast("int"))
+    tries = F.sequence(F.lit(1), F.ceil(F.log(4.0, most / SIZE)).cast("int"))
+
+    def found_in(difference: Column, size: Column | int) -> Column:
+        return let(peel(difference, size), lambda p: F.when(F.size(p["left"]) == 0, p["found"]))
 
     def attempt(found: Column, k: Column) -> Column:
         def at(size: Column) -> Column:
-            left = cells(F.concat(entries(first, 1, size), entries(second, -1, size)))
-            return let(peel(left, size), lambda p: F.when(F.size(p["left"]) == 0, p["found"]))
+            return found_in(cells(F.concat(entries(first, 1, size), entries(second, -1, size))), size)
 
         return F.when(found.isNotNull(), found).otherwise(let((SIZE * F.pow(F.lit(4.0), k)).cast("long"), at))
 
-    return F.aggregate(tries, F.lit(None).cast("array<struct<n:int,digest:bigint>>"), attempt)
+    return F.aggregate(tries, found_in(subtract(first_sketch, second_sketch), SIZE), attempt)
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """Share of common paragraphs among all paragraphs of two versions, 0 to 1.
+def likeness(first: Column, second: Column, first_sketch: Column, second_sketch: Column) -> Column:
+    """Share of common paragraphs among all paragraphs of two versions, 0 to 1, from digests and sketches.
 
     Two versions without paragraphs are alike (1).
     """
     both = F.size(first) + F.size(second)
-    differing = F.coalesce(F.size(recover_difference(first, second)), both)
+    differing = F.coalesce(F.size(recover_difference(first, second, first_sketch, second_sketch)), both)
     return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing)).cast("double")
 
 
-def fingerprint(text: Column, digests: Column) -> Column:
+def fingerprint(text: Column, stored: Column) -> Column:
     """The stored sketch as text: a digest of the whole text, then cell, count and digest of each cell."""
-    as_text = F.transform(
-        cells(entries(digests, 1, SIZE)), lambda c: F.concat_ws(".", F.hex(c["cell"]), F.hex(c["n"]), F.hex(c["digest"]))
-    )
+    as_text = F.transform(stored, lambda c: F.concat_ws(".", F.hex(c["cell"]), F.hex(c["n"]), F.hex(c["digest"])))
     return F.concat_ws(" ", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(as_text, " "))
 
 
@@ -182,8 +194,9 @@ def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     previous = F.lag(F.struct("_id", "_chars")).over(Window.partitionBy("_range").orderBy("_id"))
     links = ids.withColumn("_previous", previous).join(F.broadcast(before), "_range")
     links = links.select(F.col("_id").alias("_next"), F.coalesce("_previous", "_before").alias("_previous"))
+    with_id = docs.where(column(doc_id).isNotNull())
     heads = (
-        docs.join(links, column(doc_id) == F.col("_next"))
+        with_id.join(links, column(doc_id) == F.col("_next"))
         .select(
             F.col("_previous._id").alias("_id"),
             F.struct(
@@ -194,7 +207,10 @@ def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .groupBy("_id")
         .agg(F.min("_follower").alias("_follower"))
     )
-    joined = docs.join(heads, column(doc_id) == F.col("_id"), "left")
+    # Both joins read the same shuffled documents.
+    joined = with_id.join(heads, column(doc_id) == F.col("_id"), "left").drop("_id")
+    without_id = docs.where(column(doc_id).isNull())
+    joined = joined.unionByName(without_id, allowMissingColumns=True)
     return joined.select(
         *[column(c) for c in carried(docs, None, ["head", "next_digests"])], "_follower.head", "_follower.next_digests"
     )

@@ -64,14 +64,25 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     digests = versions.withColumn("digests", fingerprints.paragraph_digests(F.col("text"))).withColumn(
         "edited_digests", fingerprints.paragraph_digests(F.col("edited"))
     )
-    return digests.select(
+    none = F.array().cast("array<bigint>")
+    sketches = digests.withColumn("next_digests", F.coalesce("next_digests", none)).select(
+        "*",
+        fingerprints.sketch(F.col("digests")).alias("sketch"),
+        fingerprints.sketch(F.col("edited_digests")).alias("edited_sketch"),
+        fingerprints.sketch(F.col("next_digests")).alias("next_sketch"),
+    )
+
+    def near(other: str) -> Column:
+        return fingerprints.likeness(*map(F.col, ("digests", f"{other}_digests", "sketch", f"{other}_sketch")))
+
+    return sketches.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint(F.col("text"), F.col("digests")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited"), F.col("edited_digests")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("digests"), F.col("edited_digests")).alias("near_edited"),
-        fingerprints.likeness(F.col("digests"), F.coalesce("next_digests", F.array().cast("array<bigint>"))).alias("near_next"),
+        fingerprints.fingerprint(F.col("text"), F.col("sketch")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited"), F.col("edited_sketch")).alias("edited_fingerprint"),
+        near("edited").alias("near_edited"),
+        near("next").alias("near_next"),
     )
 
 
