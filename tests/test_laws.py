@@ -108,14 +108,25 @@ def test_partition_round_trip_and_pruning(spark, sf001):
     assert "PartitionFilters" in plan and "order_date" in plan
 
 
-def test_backfill_replaces_only_the_range(spark, sf001):
+def test_backfill_returns_the_rebuilt_range(spark, sf001):
     out = queries.backfill(spark, sf001)
-    start, end = queries.DEFAULT_BACKFILL
-    in_range = F.col("order_date").between(F.lit(start), F.lit(end))
-    assert out.where(in_range & (F.col("dbt_processed_at") != F.lit(DEFAULT_RUN_TS))).count() == 0
-    outside = out.where(~in_range | F.col("order_date").isNull())
-    assert outside.where(F.col("dbt_processed_at") == F.lit(DEFAULT_RUN_TS)).count() == 0
-    assert out.count() == queries.master_orders(spark, sf001).count()
+    in_range = F.col("order_date").between(*map(F.lit, queries.DEFAULT_BACKFILL))
+    assert out.where(~in_range | (F.col("dbt_processed_at") != F.lit(DEFAULT_RUN_TS))).count() == 0
+    assert out.count() == queries.master_orders(spark, sf001).where(in_range).count()
+
+
+def test_backfill_empties_dates_without_rows(spark):
+    from tillroll.plans.incremental import backfill_orders, read_by_date, write_by_date
+    from tillroll.runtime import run_folder
+
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    path = run_folder(spark, "test") + "/orders"
+    before = spark.createDataFrame([(1, d) for d in days] + [(1, None)], "n int, order_date date")
+    write_by_date(before, path)
+    rebuilt = spark.createDataFrame([(2, days[0]), (2, days[2])], "n int, order_date date")
+    assert sorted(map(tuple, backfill_orders(spark, rebuilt, path, days[0], days[1]).collect())) == [(2, days[0])]
+    kept = read_by_date(spark, path, before)
+    assert {tuple(r) for r in kept.collect()} == {(2, days[0]), (1, days[2]), (1, None)}
 
 
 def test_scd2_users_against_load_by_load(spark, sf001):

@@ -55,29 +55,17 @@ def build_users(staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def product_metrics(staging: DataFrame) -> DataFrame:
     """Per (product_id, category): sales, buyers, price and discount sums, sale dates.
 
-    A transaction key determines its buyer, so distinct sales are the sum over
-    buyers of each buyer's distinct transactions. Aggregating per (product,
-    category, buyer) first and then per (product, category) gives both exact
-    distinct counts without expanding every row once per distinct aggregate.
+    Two buyers may share a transaction key, so both counts are taken on their own.
     """
-    per_buyer = staging.groupBy("product_id", "category", "user_id").agg(
-        F.count_distinct("transaction_id").alias("tx"),
-        F.sum(cents("price")).cast(SUM_TYPE).alias("p_sum"),
-        F.count(cents("price")).alias("p_n"),
-        F.sum("discount_percentage").alias("d_sum"),
-        F.count("discount_percentage").alias("d_n"),
-        F.min("purchase_date").alias("first"),
-        F.max("purchase_date").alias("last"),
-    )
-    return per_buyer.groupBy("product_id", "category").agg(
-        F.sum("tx").alias("times_sold"),
-        F.count(F.lit(1)).alias("unique_customers"),
-        F.sum("p_sum").cast(SUM_TYPE).alias("price_cents_sum"),
-        F.sum("p_n").alias("price_count"),
-        F.sum("d_sum").alias("discount_sum"),
-        F.sum("d_n").alias("discount_count"),
-        F.min("first").alias("first_sold_date"),
-        F.max("last").alias("last_sold_date"),
+    return staging.groupBy("product_id", "category").agg(
+        F.count_distinct("transaction_id").alias("times_sold"),
+        F.count_distinct("user_id").alias("unique_customers"),
+        F.sum(cents("price")).cast(SUM_TYPE).alias("price_cents_sum"),
+        F.count(cents("price")).alias("price_count"),
+        F.sum("discount_percentage").alias("discount_sum"),
+        F.count("discount_percentage").alias("discount_count"),
+        F.min("purchase_date").alias("first_sold_date"),
+        F.max("purchase_date").alias("last_sold_date"),
     )
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.runtime import path_exists
 from tillroll.functions.codes import normalize_status
 from tillroll.functions.dates import ntz
 from tillroll.functions.keys import transaction_key
@@ -99,10 +100,10 @@ def _state_rows(candidates: DataFrame) -> DataFrame:
 
 
 def _read_marker(spark: SparkSession, state_dir: str) -> dict:
-    try:
-        row = spark.read.json(f"{state_dir.rstrip('/')}/_last_batch").first()
-    except Exception:
+    path = f"{state_dir.rstrip('/')}/_last_batch"
+    if not path_exists(spark, path):
         return {}
+    row = spark.read.json(path).first()
     return row.asDict() if row else {}
 
 
@@ -195,11 +196,10 @@ def order_status_transitions(history: DataFrame) -> DataFrame:
 
 def append_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     """Append versions not yet in the history table at ``path`` (a rerun adds none)."""
-    try:
+    new = history
+    if path_exists(spark, path):
         existing = spark.read.parquet(path)
         new = history.join(existing.select(ORDER_KEY, "update_id"), [ORDER_KEY, "update_id"], "left_anti")
-    except Exception:
-        new = history
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

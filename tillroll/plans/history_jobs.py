@@ -135,7 +135,7 @@ def advance_user_history(
         return store.read(marker, "history")
     firsts = batch.groupBy("user_id", "transaction_id").agg(F.min("loaded_at").alias("load"))
     if seen is not None:
-        firsts = firsts.join(seen, "transaction_id", "left_anti")
+        firsts = firsts.join(seen, ["user_id", "transaction_id"], "left_anti")
     increment = store.write(firsts, step, "new_keys")
     per_load = increment.groupBy("user_id", "load").agg(F.count(F.lit(1)).alias("new_orders"))
     counts = store.read(marker, "counts")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.runtime import path_exists
 from tillroll.functions.dates import ntz
 from tillroll.operators.staging import stage_transactions
 
@@ -60,11 +61,18 @@ def backfill_orders(
 
     ``rebuilt_orders`` is the fact as a full rebuild would give it; only its
     rows in the range are written, with dynamic partition overwrite, so other
-    dates (and NULL dates) keep what the table holds.
+    dates (and NULL dates) keep what the table holds. Dates of the range that
+    have no rows any more are overwritten with none. Returns the range.
     """
-    in_range = rebuilt_orders.where(F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end)))
+    wanted = F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end))
+    in_range = rebuilt_orders.where(wanted)
     write_by_date(in_range, path, replace_all=False)
-    return read_by_date(spark, path, rebuilt_orders)
+    stored = read_by_date(spark, path, rebuilt_orders).where(wanted)
+    emptied = stored.select(PARTITION_COLUMN).distinct().join(in_range.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_anti")
+    for row in emptied.collect():  # at most the days of the range
+        nothing = rebuilt_orders.drop(PARTITION_COLUMN).limit(0)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={row[0]}")
+    return read_by_date(spark, path, rebuilt_orders).where(wanted)
 
 
 # --- watermark-driven staging ---------------------------------------------------
@@ -77,11 +85,11 @@ class IncrementalRun:
 
 
 def _read_watermark(spark: SparkSession, target: str) -> dt.datetime | None:
-    try:
-        row = spark.read.json(f"{target.rstrip('/')}/_watermark").first()
-    except Exception:
+    path = f"{target.rstrip('/')}/_watermark"
+    if not path_exists(spark, path):
         return None
-    return dt.datetime.fromisoformat(row["watermark"]) if row and row["watermark"] else None
+    newest = spark.read.schema("watermark string").json(path).agg(F.max("watermark")).first()[0]
+    return dt.datetime.fromisoformat(newest) if newest else None
 
 
 def stage_since(raw: DataFrame, watermark: dt.datetime | None) -> DataFrame:
@@ -99,17 +107,18 @@ def incremental_staging(spark: SparkSession, raw: DataFrame, target: str) -> Inc
     """Append the raw rows loaded since the stored watermark to the staging table at ``target``.
 
     The batch is written to a folder named after its new watermark and the
-    watermark is stored after it; a run that stopped in between rewrites the
+    watermark is added to the earlier ones after it; a run that stopped in between rewrites the
     same folder on restart, so no row is added twice.
     """
     watermark = _read_watermark(spark, target)
     batch = stage_since(raw, watermark)
-    new_mark = batch.agg(F.max("loaded_at")).first()[0]
+    loaded = raw if watermark is None else raw.where(F.col("LOADED_AT") > ntz(watermark))
+    new_mark = loaded.agg(F.max("LOADED_AT")).first()[0]
     if new_mark is None:
         return IncrementalRun(batch.limit(0), watermark)
     folder = f"{target.rstrip('/')}/batch={new_mark:%Y%m%dT%H%M%S%f}"
     batch.write.mode("overwrite").parquet(folder)
-    spark.createDataFrame([{"watermark": new_mark.isoformat()}]).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([{"watermark": new_mark.isoformat()}]).coalesce(1).write.mode("append").json(
         f"{target.rstrip('/')}/_watermark"
     )
     return IncrementalRun(spark.read.parquet(folder), new_mark)

@@ -67,3 +67,9 @@ def cluster_conf(total_input_bytes: int | None = None, executor_cores: int | Non
     if executor_cores:
         conf["spark.sql.files.minPartitionNum"] = str(executor_cores * 2)
     return conf
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
