@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,6 +262,33 @@ def test_history_rerun_adds_no_versions(spark, sf001, name):
     assert n1 == n2 == h.count()
 
 
+def test_late_update_renumbers_versions(spark):
+    from tillroll.operators.status import append_history
+
+    path = run_folder(spark, "law_late_history") + "/h"
+    schema = "source_transaction_id string, order_version long, order_status string, previous_status string, status_at timestamp_ntz, update_id long"
+    day = [dt.datetime(2024, 1, d) for d in range(1, 4)]
+    other = ("ff01", 1, "COMPLETED", None, day[0], 9)
+    before = [("ab12", 1, "PENDING", None, day[0], 1), ("ab12", 2, "REFUNDED", "PENDING", day[2], 2), other]
+    after = [before[0], ("ab12", 2, "COMPLETED", "PENDING", day[1], 3), ("ab12", 3, "REFUNDED", "COMPLETED", day[2], 2), other]
+    for rows in (before, after, after):
+        stored = append_history(spark, spark.createDataFrame(rows, schema), path)
+        assert sorted(map(tuple, stored.collect())) == rows
+
+
+def test_rate_with_many_decimals_converts_exactly(spark):
+    from tillroll.functions.money import convert
+
+    # 1,000,000,000,000.00 times the rate ends in half a cent only with all fifteen decimals.
+    frame = spark.sql("SELECT CAST(1000000000000 AS DECIMAL(18,2)) AS usd, 0.100000000000005D AS rate")
+    assert frame.select(convert(F.col("usd"), F.col("rate"))).first()[0] == Decimal("100000000000.01")
+
+
+def test_asof_conversion_joins_nothing(spark, sf001):
+    plan = queries.asof_conversion(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation [") <= 2
+
+
 @pytest.mark.parametrize("steps", [1, 3])
 def test_stepwise_history_equals_closed_form(spark, sf001, steps):
     from tillroll.plans import history_jobs

@@ -16,9 +16,11 @@ CENTS_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(28,2)"
 PERCENT_TYPE = "decimal(5,2)"
 WHOLE_TYPE = "decimal(38,0)"
-# Rates are held with up to 12 decimals: a decimal(18,2) amount times a
-# decimal(19,12) rate fits decimal(38,14), so the product is exact.
-RATE_TYPE = "decimal(19,12)"
+# Rates are held with up to 15 decimals: a decimal(17,2) amount times a
+# decimal(20,15) rate fits decimal(38,17), so the product is exact. An amount of
+# more than 17 digits has no exact cents as a double.
+RATE_TYPE = "decimal(20,15)"
+FACTOR_TYPE = "decimal(17,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,7 +44,7 @@ def rate_decimal(col: Column | str) -> Column:
 
 def convert(amount_cents: Column, rate: Column) -> Column:
     """Exact product of a cents amount and a rate, rounded half away to cents."""
-    return (amount_cents.cast(CENTS_TYPE) * rate.cast(RATE_TYPE)).cast(CENTS_TYPE)
+    return (amount_cents.cast(FACTOR_TYPE) * rate.cast(RATE_TYPE)).cast(CENTS_TYPE)
 
 
 def half_away_div(numerator: Column, denominator: Column) -> Column:

@@ -1,10 +1,9 @@
 """Currency conversion: latest rates, validity intervals and as-of lookup.
 
 The rate table is small and hand-kept. Conversions never join the large side to
-it directly: the latest rate is a one-value scalar subquery, and the as-of rate
-is resolved once per distinct purchase date (a calendar-bounded set) and then
-equi-joined to the line items on that date, which adaptive execution
-broadcasts after checking its size at run time.
+it: the latest rate is a one-value scalar subquery, and line items find their
+as-of rate in the pair's list of rates, which is one value too. Reports first
+sum up by date and then resolve the rates once per date.
 """
 
 from __future__ import annotations
@@ -96,17 +95,20 @@ def rates_by_date(dates: DataFrame, rates: DataFrame, currencies: list[str] | No
 
 def asof_conversion(staging: DataFrame, rates: DataFrame, currency: str = REPORTING_CURRENCY) -> DataFrame:
     """Each staging row's final price converted at the rate in force on its purchase date."""
-    dates = staging.where(F.col("purchase_date").isNotNull()).select("purchase_date").distinct()
-    lookup = rates_by_date(dates, rates, [currency]).drop("currency")
+    of_pair = rates.where((F.col("currency_from") == BASE_CURRENCY) & (F.col("currency_to") == currency))
+    changes = rate_intervals(of_pair).agg(F.sort_array(F.collect_list(F.struct("valid_from", "rate")))).scalar()
+    begun = F.filter("_changes", lambda change: change["valid_from"] <= F.col("purchase_date"))
     usd = F.col("final_price").cast(CENTS_TYPE)
-    return staging.join(lookup, "purchase_date", "left").select(
+    found = staging.withColumn("_changes", changes).withColumn("_in_force", F.try_element_at(begun, F.lit(-1)))
+    rate = F.col("_in_force.rate")
+    return found.select(
         "transaction_id",
         "purchase_date",
         F.lit(currency).alias("currency"),
-        "rate",
-        "rate_date",
+        rate.alias("rate"),
+        F.col("_in_force.valid_from").alias("rate_date"),
         usd.alias("final_price_usd"),
-        F.when(F.col("rate").isNotNull(), convert(usd, F.col("rate"))).alias("final_price_converted"),
+        convert(usd, rate).alias("final_price_converted"),
     )
 
 

@@ -217,15 +217,11 @@ def append_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFr
     The table is partitioned by metric_date and written with dynamic partition
     overwrite, so a rerun of a day replaces that day's partition only.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # The log is five rows per day at any data size; spread its day folders
-        # over all cores instead of letting one coalesced task create them all.
-        writers = spark.sparkContext.defaultParallelism
-        metrics.repartition(writers, "metric_date").write.mode("overwrite").partitionBy("metric_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The log is five rows per day at any data size; spread its day folders
+    # over all cores instead of letting one coalesced task create them all.
+    spread = metrics.repartition(spark.sparkContext.defaultParallelism, "metric_date")
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("metric_date").parquet(path)
     return spark.read.parquet(path).select("metric_date", "metric_name", "metric_value")
 
 

@@ -195,13 +195,28 @@ def order_status_transitions(history: DataFrame) -> DataFrame:
 
 
 def append_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
-    """Append versions not yet in the history table at ``path`` (a rerun adds none)."""
-    new = history
+    """Bring the history table at ``path`` up to date with ``history``, all versions known by now.
+
+    A late update can come between two stored versions and renumber those after
+    it, so the versions of an order are never just added to. The table is kept
+    in 256 parts by order key, and the parts whose rows differ are replaced. A
+    rerun, also after a stop half-way, replaces what still differs.
+    """
+    part = F.concat(F.lit("p"), F.substring(ORDER_KEY, 1, 2))
+
+    def stored() -> DataFrame:
+        return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+    def contents(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(part.alias("part")).agg(F.count("*"), F.bit_xor(F.xxhash64(*history.columns)))
+
+    changed = history.withColumn("part", part)
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        new = history.join(existing.select(ORDER_KEY, "update_id"), [ORDER_KEY, "update_id"], "left_anti")
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        differing = [r.part for r in contents(history).subtract(contents(stored())).collect()]
+        changed = changed.where(F.col("part").isin(differing))
+    writer = changed.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("part").parquet(path)
+    return stored()
 
 
 def orphan_status_updates(updates: DataFrame, staging: DataFrame) -> DataFrame:

@@ -20,15 +20,6 @@ from tillroll.operators.staging import stage_transactions
 PARTITION_COLUMN = "order_date"
 
 
-def _with_dynamic_overwrite(spark: SparkSession, action):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return action()
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def write_by_date(orders: DataFrame, path: str, replace_all: bool = True) -> None:
     """Write the order fact with one folder per order_date (NULL dates share the default one).
 
@@ -37,11 +28,8 @@ def write_by_date(orders: DataFrame, path: str, replace_all: bool = True) -> Non
     of landing in one.
     """
     balanced = orders.hint("rebalance", PARTITION_COLUMN)
-    writer = balanced.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    if replace_all:
-        writer.parquet(path)
-    else:
-        _with_dynamic_overwrite(orders.sparkSession, lambda: writer.parquet(path))
+    replaced = "static" if replace_all else "dynamic"
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_by_date(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame:
