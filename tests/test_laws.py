@@ -308,7 +308,7 @@ def test_stepwise_history_equals_closed_form(spark, sf001, steps):
 
 
 def test_master_tables_carry_metadata(spark, sf0001):
-    from tillroll.plans.build import full_build
+    from tillroll.plans.build import ChecksFailed, full_build
     from tillroll.sources.sinks import Warehouse
     from tillroll.sources.tables import read_rates
 
@@ -317,5 +317,5 @@ def test_master_tables_carry_metadata(spark, sf0001):
     props = wh.table_properties("master", "master_users")
     assert props["tillroll.grain"] == "one row per source_user_id"
     assert {"tillroll.owner", "tillroll.version"} <= set(props)
-    with pytest.raises(Exception):
+    with pytest.raises(ChecksFailed):
         full_build(spark, read_raw(spark, sf0001), read_rates(spark, sf0001), DEFAULT_RUN_TS, wh)

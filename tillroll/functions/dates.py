@@ -29,16 +29,6 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def date_literal(value: dt.date | str) -> Column:
-    text = value.isoformat() if isinstance(value, dt.date) else value
-    return F.lit(text).cast("date")
-
-
-def month_start(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c, "month")
-
-
 def as_timestamp(value) -> dt.datetime:
     """Accept a datetime, a date or ISO text and return a naive datetime."""
     if isinstance(value, dt.datetime):

@@ -79,8 +79,3 @@ def mean_whole_via_hundredths(total: Column, count: Column) -> Column:
     """
     hundredths = half_away_div(total * F.lit(100), count)
     return half_away_div(hundredths, F.lit(100)).cast(WHOLE_TYPE)
-
-
-def exact_sum(col: Column | str) -> Column:
-    """Sum of ``decimal(18,2)`` amounts as ``decimal(28,2)``; NULLs skipped."""
-    return F.sum(_col(col).cast(CENTS_TYPE)).cast(SUM_TYPE)

@@ -214,16 +214,6 @@ def late_dimension_repair(staging: DataFrame, cutoff: dt.datetime) -> DataFrame:
     )
 
 
-def keys_before_repair(staging: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """The same rows with the keys the early dimensions could give (NULL when late)."""
-    repaired = late_dimension_repair(staging, cutoff)
-    return repaired.select(
-        "source_transaction_id",
-        F.when(~F.col("user_repaired"), F.col("user_master_id")).alias("user_master_id"),
-        F.when(~F.col("product_repaired"), F.col("product_master_id")).alias("product_master_id"),
-    )
-
-
 def product_price_drift(history: DataFrame, threshold: float = 0.2) -> DataFrame:
     """History versions whose mean price moved by more than ``threshold`` (relative) from the version before.
 

@@ -50,7 +50,7 @@ def payment_method_mix(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_items"),
         F.sum("final_price_gbp").cast(SUM_TYPE).alias("revenue_gbp"),
     )
-    total = orders.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("line_items").over(Window.partitionBy())  # over one row per method
     return per_method.select(
         "payment_method", "line_items", "revenue_gbp", (F.col("line_items") / total).cast("double").alias("share")
     )

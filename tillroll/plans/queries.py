@@ -508,7 +508,13 @@ def stored_check_failures(spark: SparkSession, tables_dir: str, run_ts: dt.datet
     from tillroll.plans.review import store_check_failures
 
     root = run_folder(spark, "stored_check_failures")
-    return store_check_failures(spark, _models(spark, tables_dir, run_ts).relations(), run_ts.date(), root)
+    relations = _models(spark, tables_dir, run_ts).relations()
+    # A hundred checks read these tables, so each is built once and written.
+    for name in ("stg_transactions", "master_users", "master_products", "master_orders"):
+        built, path = relations[name], f"{root}/models/{name}"
+        built.write.parquet(path)
+        relations[name] = spark.read.schema(built.schema).parquet(path)
+    return store_check_failures(spark, relations, run_ts.date(), root)
 
 
 # --- streaming -----------------------------------------------------------------------------
