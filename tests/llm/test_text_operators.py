@@ -142,12 +142,23 @@ def test_every_document_is_mixed_once(docs):
 def test_repeats_keep_the_first(spark):
     passage = "One line of more than eight words stands here. Short. Another sentence follows it with quite a few words."
     rows = [(2, f"{prose(9)}. x {passage}"), (1, passage), (3, f"{passage}\n{passage}"), (None, passage), (4, None), (5, "")]
-    found = {r.doc_id: r for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert set(found) == {2, 3, None}
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, r in found.items() if r.repeats} == {2, 3, None}
     assert found[3].repeats[0].start == 0 and found[3].repeats[0].first_doc_id == 1
     assert found[3].n_words == 2 * found[None].n_words
 
 
+def test_every_document_is_returned_without_its_repeats(spark):
+    passage = "One line of more than eight words stands here."
+    rows = [(1, passage), (2, f"é😀 before it. {passage} After it."), (2, f"{passage} Another version."), (3, None), (4, ""), (5, "Unlike the others.")]
+    docs = spark.createDataFrame([*rows, (None, passage), (None, f"No id. {passage}")], "doc_id long, text string")
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == [
+        (0, ""), (0, "No id. "), (1, passage), (2, " Another version."), (2, "é😀 before it.  After it."), (3, ""), (4, ""), (5, "Unlike the others."),
+    ]
+    assert [r.text for r in found if r.doc_id == 3] == [None]
+
+
 def test_resampling_prefers_the_target(spark):
     rows = [(i, prose(50) if i % 2 else " ".join(RNG.choices("xqj zzk vvw".split(), k=50))) for i in range(200)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -24,8 +24,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The passages of each document that an earlier document, or an earlier part of it, has already."""
-    return repeats.find_repeats(table(spark, tables_dir, "documents"))
+    """Every document without the passages that an earlier document, or an earlier part of it, has already."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents"))
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ Texts are cut into lines and these into sentences. A unit's digest covers its
 normalised words and, for a short sentence, those after it up to a least
 number, so that everyday phrases do not count as repeats. Digests are grouped
 over the whole collection; the earliest occurrence by document and place stays,
-all others are marked with their original offsets.
+all others are cut out of their texts and listed with their original offsets.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,15 +53,49 @@ def _cutter(least_words: int) -> TextFunction:
     return lambda texts: [[[dict(zip(names, u, strict=True)) for u in units((t or b"").decode(), least_words)] for t in texts]]
 
 
-def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 8) -> DataFrame:
-    """(doc_id, n_words, repeats) of each document that repeats something.
+def without_spans(text: str | None, spans: list[dict]) -> tuple[str | None, int, list[dict]]:
+    """The text without the spans, the number of words cut out, and the spans by start.
 
-    ``repeats`` lists (start, end, first_doc_id) by start: the characters to
-    remove, next to each other taken as one, and the document that first has
-    them. The earliest occurrence is the one with the smallest document id, and
-    in a document the first. Documents without an id repeat those that have one,
-    but not each other; they share one row. Rows with the same id are versions of
-    one document and do not repeat each other. Null and empty texts repeat nothing.
+    A span inside another is part of it. Spans with the same first document are
+    taken as one where at most a line break or a space lies between them.
+    """
+    cut: list[dict] = []
+    n_words, furthest = 0, 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"], s["first_doc_id"] is None, s["first_doc_id"])):
+        if span["end"] <= furthest:
+            continue
+        furthest = span["end"]
+        n_words += span["words"]
+        if cut and span["start"] <= cut[-1]["end"] + 1 and span["first_doc_id"] == cut[-1]["first_doc_id"]:
+            cut[-1]["end"] = furthest
+        else:
+            cut.append({"start": span["start"], "end": furthest, "first_doc_id": span["first_doc_id"]})
+    if not cut:
+        return text, 0, []
+    starts, ends = [s["start"] for s in cut], [s["end"] for s in cut]
+    return "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True)), n_words, cut
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())])
+    kinds = {"text": pa.string(), "n_words": pa.int64(), "repeats": pa.list_(span)}
+    for batch in batches:
+        ids, texts, spans = batch.columns
+        rows = [without_spans(t, s or []) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]
+        made = [pa.array([r[i] for r in rows], type=kind) for i, kind in enumerate(kinds.values())]
+        yield pa.RecordBatch.from_arrays([ids, *made], names=["doc_id", *kinds])
+
+
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 8) -> DataFrame:
+    """(doc_id, text, n_words, repeats) of every document: its text without what it repeats, and what that was.
+
+    ``repeats`` lists (start, end, first_doc_id) by start: the characters cut
+    out of the original text, next to each other taken as one, and the document
+    that first has them; ``n_words`` counts their words. The earliest occurrence
+    is the one with the smallest document id, and in a document the first.
+    Documents without an id repeat those that have one, but not each other. Rows
+    with the same id are versions of one document and do not repeat each other.
+    Null and empty texts repeat nothing.
     """
     unit = T.StructType(
         [
@@ -70,42 +106,18 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             T.StructField("again", T.BooleanType()),
         ]
     )
-    source = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text"))
-    cut = map_texts(source, "text", lambda: _cutter(least_words), [T.StructField("units", T.ArrayType(unit))], ["id"])
+    # Rows that share an id, or have none, are told apart by their texts.
+    source = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text")).withColumn("version", F.xxhash64("text"))
+    cut = map_texts(source, "text", lambda: _cutter(least_words), [T.StructField("units", T.ArrayType(unit))], ["id", "version"])
     cut = written(cut, "units")
-    all_units = cut.select(F.col("id"), F.inline("units"))
+    all_units = cut.select("id", "version", F.inline("units"))
     firsts = all_units.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = written(firsts.select("digest", "first"), "repeated_digests")
     candidates = mostly_among(all_units, "digest", firsts.select(F.col("digest").alias("id")))
     repeated = candidates.join(firsts, "digest").where("again or id > first or (id is null and first is not null)")
-    repeated = repeated.withColumn("first", F.coalesce("first", "id"))
-    spans = repeated.groupBy("id").agg(
-        F.sum("words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(F.struct("start", "end", F.col("first").alias("first_doc_id")))).alias("spans"),
-    )
-    return spans.select(F.col("id").alias("doc_id"), "n_words", joined(F.col("spans")).alias("repeats"))
-
-
-def joined(spans: Column) -> Column:
-    """Take spans with the same first document as one where at most a line break or a space lies between them."""
-    opens = F.filter(
-        F.transform(
-            spans,
-            lambda s, i: F.when(
-                (i == 0)
-                | (s["start"] > F.get(spans, i - 1)["end"] + 1)
-                | ~s["first_doc_id"].eqNullSafe(F.get(spans, i - 1)["first_doc_id"]),
-                i,
-            ),
-        ),
-        lambda i: i.isNotNull(),
+    span = F.struct("start", "end", "words", F.coalesce("first", "id").alias("first_doc_id"))
+    spans = repeated.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set(span).alias("spans"))
+    joined = source.join(spans, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left")
+    return joined.select("id", "text", "spans").mapInArrow(
+        _cut_batches, "doc_id long, text string, n_words long, repeats array<struct<start:int,end:int,first_doc_id:long>>"
     )
-
-    def one(start: Column, i: Column, starts: Column) -> Column:
-        last = F.coalesce(F.get(starts, i + 1), F.size(spans)) - 1
-        first = F.get(spans, start)
-        return F.struct(
-            first["start"].alias("start"), F.get(spans, last)["end"].alias("end"), first["first_doc_id"].alias("first_doc_id")
-        )
-
-    return F.flatten(F.transform(F.array(opens), lambda starts: F.transform(starts, lambda s, i: one(s, i, starts))))
