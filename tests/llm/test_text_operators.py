@@ -159,6 +159,14 @@ def test_every_document_is_returned_without_its_repeats(spark):
     assert [r.text for r in found if r.doc_id == 3] == [None]
 
 
+def test_short_lines_repeat_before_different_text(spark):
+    footer = "Released under the same licence"
+    rows = [(i, f"{prose(12)}\n{footer}\n{prose(12)}") for i in range(3)] + [(3, footer), (4, f"{prose(9)}. {footer}, they said.")]
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [footer in found[i].text for i in range(5)] == [True, False, False, False, True]
+    assert [found[i].n_words for i in range(5)] == [0, 5, 5, 5, 0]
+
+
 def test_resampling_prefers_the_target(spark):
     rows = [(i, prose(50) if i % 2 else " ".join(RNG.choices("xqj zzk vvw".split(), k=50))) for i in range(200)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,8 +1,9 @@
 """Remove lines and passages that occur earlier in the collection.
 
-Texts are cut into lines and these into sentences. A unit's digest covers its
-normalised words and, for a short sentence, those after it up to a least
-number, so that everyday phrases do not count as repeats. Digests are grouped
+Texts are cut into lines and these into sentences. Every line counts as a whole,
+however short. A sentence's digest covers its normalised words and, for a short
+one, those after it up to a least number, so that everyday phrases in running
+text do not count as repeats. Digests are grouped
 over the whole collection; the earliest occurrence by document and place stays,
 all others are cut out of their texts and listed with their original offsets.
 """
@@ -24,28 +25,40 @@ from tillroll.llm.texts import TextFunction, column, map_texts, mostly_among, wr
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?!\s|$)[^\n.!?]*)*[.!?]*")
 
 
+def digest_of(parts: list[bytes], before: bytes = b"") -> int:
+    digest = xxhash.xxh3_64_intdigest(before + b" ".join(parts))
+    return digest - (1 << 64) if digest >> 63 else digest
+
+
 def units(text: str, least_words: int) -> list[tuple[int, int, int, int, bool]]:
-    """(start, end, number of words, digest, whether the text has it before) of each unit.
+    """(start, end, number of words, digest, whether the text has it before) of each line and sentence.
 
-    Units that fewer than ``least_words`` words begin with are left out.
+    Sentences that fewer than ``least_words`` words begin with are left out.
+    Lines are compared with lines only, and sentences with sentences.
     """
-    found = []
+    found, lines = [], []
+    line_end = -1
     for match in UNIT.finditer(text):
         parts = words(match[0].encode())
         if parts:
-            lead = len(match[0]) - len(match[0].lstrip())
-            found.append((match.start() + lead, match.end(), parts))
-    result, seen = [], set()
+            start = match.start() + len(match[0]) - len(match[0].lstrip())
+            found.append((start, match.end(), parts))
+            if start > line_end:
+                line_end = text.find("\n", start)
+                line_end = len(text) if line_end < 0 else line_end
+                lines.append((start, match.end(), list(parts)))
+            else:
+                lines[-1] = (lines[-1][0], match.end(), lines[-1][2] + parts)
+    result = [(start, end, len(parts), digest_of(parts, b"\n")) for start, end, parts in lines]
     for i, (start, end, parts) in enumerate(found):
         following, covered = i + 1, list(parts)
         while len(covered) < least_words and following < len(found):
             covered += found[following][2][: least_words - len(covered)]
             following += 1
         if len(covered) >= least_words:
-            digest = xxhash.xxh3_64_intdigest(b" ".join(covered))
-            result.append((start, end, len(parts), digest - (1 << 64) if digest >> 63 else digest, digest in seen))
-            seen.add(digest)
-    return result
+            result.append((start, end, len(parts), digest_of(covered)))
+    seen: set[int] = set()
+    return [(*unit, unit[3] in seen or seen.add(unit[3]) is not None) for unit in result]
 
 
 def _cutter(least_words: int) -> TextFunction:
