@@ -197,3 +197,8 @@ def test_main_text_of_an_unseen_layout(spark):
     found = dict(main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string"), keep=["page_id"]).collect())
     assert found[1] == "Fish & chips\nThey were very good.\nWe ate them all."
     assert found[2] == found[3] == found[5] == ""
+
+
+def test_scripts_end_at_their_end_tag_only():
+    page = "<p>One</p><script>for(i=0;i<n;i++)s+=i</script><p>Two</p><STYLE>a<b{}<!-- </STYLE ><p>Three</p><script>if(a<b)"
+    assert [b.text for b in main_text.blocks(page)] == ["One", "Two", "Three"]

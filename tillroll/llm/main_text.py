@@ -22,6 +22,8 @@ from tillroll.llm.texts import TextFunction, map_texts
 
 #: Elements without text for readers; all that they hold is left out.
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
+#: Silent elements whose content is no markup: only their own end tag ends them.
+RAW = {tag: re.compile(rf"(?=</{tag}[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "iframe")}
 #: Elements that belong to the running text and do not end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
@@ -94,7 +96,7 @@ class _Page:
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; white space within a block is one space."""
     page, place, links, silent = _Page(), 0, 0, ""
-    for match in TAG.finditer(html):
+    while match := TAG.search(html, place):
         if not silent and match.start() > place:
             part = html[place : match.start()]
             page.parts.append(part)
@@ -108,6 +110,9 @@ def blocks(html: str) -> list[Block]:
             silent = "" if closing and tag == silent else silent
         elif tag in SILENT:
             silent = "" if closing or match[3].endswith("/") else tag
+            if silent in RAW:
+                end = RAW[silent].search(html, place)
+                place = end.start() if end else len(html)
         elif tag in INLINE:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
             if tag == "br":
