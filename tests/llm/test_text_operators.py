@@ -110,6 +110,19 @@ def test_secrets_places_and_owners(spark):
     assert rows[3].secrets == [] and rows[3].masked is None
 
 
+def test_copied_leaks_stay_live_and_paths_stay_text(spark):
+    # Credentials made up for this test.
+    leaked, example, uuid = "Zx81kQp04LmNb7TyUw22aa", "Qw9Er8Ty7Ui6Op5As4Df3G", "3f2504e0-4f89-41d3-9a0c-0305e82c3301"
+    path, base64 = "com/news/2023/05/river-flood-report", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzEXAMPLEKEY"
+    leak = f"{prose(60)} {leaked} {prose(60)}"
+    texts = [leak, leak.replace(" ", "\n"), f"{leak} copied", f"{prose(30)} {example}", f"{example} {prose(30)}", f"{path} {uuid} {base64}"]
+    docs = spark.createDataFrame([(i, t, f"o{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: [(r.text[s.start : s.end], s.owners, s.live) for s in r.secrets] for r in secret_scan.find_secrets(docs).collect()}
+    assert found[0] == found[1] == found[2] == [(leaked, 1, True)]
+    assert found[3] == found[4] == []
+    assert [value for value, _, _ in found[5]] == [uuid, base64]
+
+
 def test_fingerprints_recover_the_difference(spark):
     lines = [prose(15) for _ in range(300)]
     pairs = [("\n".join(lines[:n]), "\n".join(lines[m:k])) for n, m, k in [(3, 0, 3), (40, 5, 40), (100, 90, 300), (1, 1, 2)]]

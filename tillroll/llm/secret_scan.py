@@ -2,7 +2,8 @@
 
 Patterns propose candidates. How many distinct owners hold the same value then
 separates them: sample keys of documentation and tutorials turn up with many
-owners, while a live credential stays with the one who leaked it.
+owners, while a live credential stays with the one who leaked it. Copies of one
+text count as one holder, wherever they were copied to.
 """
 
 from __future__ import annotations
@@ -35,6 +36,14 @@ BY_OWNERS = [
     Kind("opaque", r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]{0,40}[A-Za-z])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 ]
 KINDS = CERTAIN + BY_OWNERS
+#: What paths, slugs and identifiers in code are made of: separators, numbers, and words with or without a number.
+PLAIN_PART = (
+    r"[+/_=-]|(?<![A-Za-z0-9])(?:[0-9]+|[0-9]{0,8}(?:[A-Z]?[a-z]+|[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})+)[0-9]{0,8})(?![A-Za-z0-9])"
+)
+#: So many characters besides such parts make an opaque string look like a credential.
+LEAST_RANDOM = 16
+#: Smallest hashes by which copies of a text are recognised.
+TEXT_HASHES = 8
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
 
@@ -68,6 +77,29 @@ def spans(text: Column, rank: int) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a string has the form of a credential, not of a path or slug: mixed characters, or a hyphenated hexadecimal key."""
+    mixed = F.length(F.regexp_replace(value, PLAIN_PART, "")) >= LEAST_RANDOM
+    return mixed | F.replace(value, F.lit("-"), F.lit("")).rlike("^(?=[0-9]*[a-f])[0-9a-f]{24,}$")
+
+
+def text_hashes(text: Column) -> Column:
+    """The smallest of the hashes of a text's three-word sequences, under several hash functions.
+
+    Near copies have most of them in common, other texts none.
+    """
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+    def smallest(w: Column) -> Column:
+        hashes = F.transform(w, lambda a, i: F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2)))
+        whole = F.slice(hashes, 1, F.greatest(F.size(w) - 2, F.lit(1)))
+        return F.transform(
+            F.array(whole), lambda h: F.array(*[F.array_min(F.transform(h, lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(TEXT_HASHES)])
+        )[0]
+
+    return F.transform(F.array(words), smallest)[0]
+
+
 def find_secrets(
     docs: DataFrame,
     text: str = "text",
@@ -80,45 +112,56 @@ def find_secrets(
 
     ``repositories`` and ``owners`` count the distinct holders of the same
     value in the whole table, and ``live`` says that at most ``most_owners``
-    hold it. Strings of kind ``opaque`` are listed only if live, and not where
-    they overlap another secret.
+    hold it. Near copies of a text count as one owner, the first by name.
+    Strings of kind ``opaque`` are listed only if live and of a credential's
+    form, and not where they overlap another secret.
 
     Null and empty texts have no secrets. A null repository or owner counts as
     one more of its kind. Repeated rows each get their own result and count as
     one holder. An input column named ``secrets`` is replaced.
     """
-    names = carried(docs, keep, ["secrets", "_row", "_spans", "_repository", "_owner"])
+    names = carried(docs, keep, ["secrets", "_row", "_spans", "_repository", "_owner", "_text_hashes"])
     clean = F.coalesce(column(text), F.lit(""))
     found = docs.select(
         *[column(c) for c in names],
         F.monotonically_increasing_id().alias("_row"),
         F.coalesce(column(repository).cast("string"), F.lit("")).alias("_repository"),
         F.coalesce(column(owner).cast("string"), F.lit("")).alias("_owner"),
+        clean.alias("_clean"),
         *[spans(clean, i).alias(f"_spans{i}") for i in range(len(KINDS))],
     )
     certain = F.concat(*[F.col(f"_spans{i}") for i in range(len(CERTAIN))])
     opaque = F.filter(
         F.concat(*[F.col(f"_spans{i}") for i in range(len(CERTAIN), len(KINDS))]),
-        lambda o: ~F.exists(certain, lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])),
+        lambda o: looks_random(o["value"]) & ~F.exists(certain, lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])),
     )
+    found = found.select(*[column(c) for c in names], "_row", "_repository", "_owner", "_clean", F.concat(certain, opaque).alias("_spans"))
     # Written once: the row numbers stay the same in every later step.
-    found = written(
-        found.select(*[column(c) for c in names], "_row", "_repository", "_owner", F.concat(certain, opaque).alias("_spans")),
-        "candidates",
+    hashes = F.when(F.size("_spans") > 0, text_hashes(F.col("_clean"))).alias("_text_hashes")
+    found = written(found.select(*[column(c) for c in names], "_row", "_repository", "_owner", "_spans", hashes), "candidates")
+    candidates = found.where(F.size("_spans") > 0).select(
+        "_row", "_repository", "_owner", "_text_hashes", F.explode("_spans").alias("span")
     )
-    candidates = found.where(F.size("_spans") > 0).select("_row", "_repository", "_owner", F.explode("_spans").alias("span"))
     candidates = candidates.withColumn("value", F.xxhash64("span.value"))
-    holders = (
-        candidates.groupBy("value", "_owner", "_repository")
+    repositories = (
+        candidates.groupBy("value", "_repository").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("repositories"))
+    )
+    # Copies may differ in some of their hashes; the hash that tells the fewest owners apart counts.
+    owners = (
+        candidates.select("value", "_owner", F.posexplode("_text_hashes").alias("_k", "_hash"))
+        .groupBy("value", "_k", "_hash")
+        .agg(F.min("_owner").alias("_owner"))
+        .groupBy("value", "_k", "_owner")
         .agg(F.lit(1).alias("one"))
-        .groupBy("value", "_owner")
-        .agg(F.count("*").alias("repositories"))
+        .groupBy("value", "_k")
+        .agg(F.count("*").alias("owners"))
         .groupBy("value")
-        .agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+        .agg(F.min("owners").alias("owners"))
     )
+    holders = repositories.join(owners, "value")
     kind = F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), F.col("span.rank") + 1)
     judged = (
-        candidates.join(holders, "value")
+        candidates.drop("_text_hashes").join(holders, "value")
         .withColumn("live", F.col("owners") <= most_owners)
         .where(F.col("live") | (F.col("span.rank") < len(CERTAIN)))
         .groupBy("_row")
