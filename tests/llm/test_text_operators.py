@@ -201,6 +201,13 @@ def test_toxicity_on_texts_left_out(spark):
     assert toxicity.fit([b"fine"], [0]).score(b"anything") == 0
 
 
+def test_chances_follow_the_class_sizes_and_not_the_sample():
+    distances, labels = [5] * 200 + [9] * 100, [0] * 100 + [1] * 100 + [1] * 100
+    chances = toxicity.calibrate(distances, labels, classes={0: 9000, 1: 1000})
+    assert chances[5] == pytest.approx(500 / 9500, abs=0.01)
+    assert toxicity.calibrate(distances, labels)[5] == pytest.approx(0.5, abs=0.01)
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = (
         "<html><title>T</title><nav><a href=/>Home</a></nav><article><h1>Fish &amp; chips</h1><p>They  were\n<b>very</b> good."

@@ -113,14 +113,22 @@ def fit_windows(toxic: list[bytes], ordinary: list[bytes], contrast: int = 20) -
     return WindowModel(dictionary(common), dictionary(apart))
 
 
-def calibrate(distances: list[int], labels: list[int], weight: float = 1.0) -> list[float]:
+def calibrate(distances: list[int], labels: list[int], weight: float = 1.0, classes: dict[int, int] | None = None) -> list[float]:
     """Probability of a toxic text by distance: the shares of toxic texts, made to rise by pooling neighbours.
 
-    ``weight`` texts of the overall share are added to each distance that occurs.
+    ``classes`` has the number of texts of each class that the given ones were
+    drawn from; each class then weighs as much as it has texts there. ``weight``
+    texts of the overall share are added to each distance that occurs.
     """
-    overall = sum(labels) / max(1, len(labels))
-    counts: Counter = Counter(distances)
-    hits: Counter = Counter(s for s, label in zip(distances, labels, strict=True) if label)
+    drawn = Counter(labels)
+    shares = {y: (classes or drawn).get(y, n) for y, n in drawn.items()}
+    each = {y: shares[y] / n * len(labels) / sum(shares.values()) for y, n in drawn.items()}
+    overall = each.get(1, 0.0) * drawn[1] / max(1, len(labels))
+    counts: Counter = Counter()
+    hits: Counter = Counter()
+    for s, label in zip(distances, labels, strict=True):
+        counts[s] += each[label]
+        hits[s] += each[label] * label
     pools: list[list[float]] = []  # toxic, all, distances
     for s in range(max(counts, default=0) + 1):
         pools.append([hits[s] + weight * overall * (s in counts), counts[s] + weight * (s in counts), 1])
@@ -140,8 +148,11 @@ class ToxicityModel:
         return 0.0 if distance < 0 or not self.chances else self.chances[min(distance, len(self.chances) - 1)]
 
 
-def fit(texts: list[bytes], labels: list[int], folds: int = 3) -> ToxicityModel:
-    """Fit the dictionaries on all texts and the calibration on texts that their fold's dictionaries have not seen."""
+def fit(texts: list[bytes], labels: list[int], folds: int = 3, classes: dict[int, int] | None = None) -> ToxicityModel:
+    """Fit the dictionaries on all texts and the calibration on texts that their fold's dictionaries have not seen.
+
+    ``classes`` has the number of texts of each class that the given ones were drawn from.
+    """
     rows = sorted(dict(zip(texts, labels, strict=True)).items())
     distances: list[int] = []
     known: list[int] = []
@@ -154,7 +165,7 @@ def fit(texts: list[bytes], labels: list[int], folds: int = 3) -> ToxicityModel:
         left_out = [r for i, r in enumerate(rows) if i % folds == fold]
         distances += [model.distance(t) for t, _ in left_out]
         known += [y for _, y in left_out]
-    return ToxicityModel(of(rows), calibrate(distances, known) if any(known) else [])
+    return ToxicityModel(of(rows), calibrate(distances, known, classes=classes) if any(known) else [])
 
 
 def fit_on_labels(
@@ -165,12 +176,13 @@ def fit_on_labels(
     label: str = "toxic",
     sample: int = 2000,
 ) -> ToxicityModel:
-    """Fit on a sample of about ``sample`` labelled documents of each class."""
+    """Fit on a sample of about ``sample`` labelled documents of each class, which weigh as much as all labels of their class."""
     known = labels.select(column(doc_id).alias("_id"), column(label).cast("int").alias("_label")).where("_label in (0, 1)")
+    classes = {r[0]: r[1] for r in known.groupBy("_label").agg(F.count("*")).collect()}
     chosen = F.broadcast(bounded_sample(known, "_label", "_id", sample))  # at most about 2 * sample rows
     rows = docs.join(chosen, column(doc_id) == F.col("_id")).where(column(text).isNotNull())
     found = rows.select(column(text).alias("text"), "_label").collect()
-    return fit([r["text"].encode() for r in found], [r["_label"] for r in found])
+    return fit([r["text"].encode() for r in found], [r["_label"] for r in found], classes=classes)
 
 
 def _scorer(model: ToxicityModel) -> TextFunction:
