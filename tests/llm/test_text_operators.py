@@ -137,6 +137,16 @@ def test_fingerprints_recover_the_difference(spark):
         assert r.l == pytest.approx(len(first & second) / len(first | second) if first | second else 1.0)
 
 
+def test_unbroken_texts_keep_most_digests_when_edited(spark):
+    unbroken = " ".join(RNG.choice(WORDS) + RNG.choice(WORDS) for _ in range(400))
+    signs = "".join(chr(RNG.randrange(0x4E00, 0x9000)) for _ in range(4000))
+    rows = [(t, "new start " + t[: len(t) * 3 // 4]) for t in (unbroken, signs)] + [(unbroken, signs)]
+    frame = spark.createDataFrame(rows, "a string, b string")
+    found = frame.select(*(fingerprints.paragraph_digests(frame[c]).alias(c) for c in "ab")).collect()
+    alike = [len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b)) for r in found]
+    assert min(alike[:2]) > 0.5 and alike[2] == 0
+
+
 def test_schedule_stays_within_one_block():
     parts = mixing.whole_parts({"a": 0.61, "b": 0.3, "c": 0.08, "d": 0.01}, 1000)
     placed = dict.fromkeys(parts, 0)

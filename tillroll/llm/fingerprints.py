@@ -22,6 +22,8 @@ from tillroll.llm.texts import carried, column, written
 
 #: A line, cut after a sentence end once a piece has 80 characters.
 PARAGRAPH = r"[^\n]{80,}?[.!?]+(?=\s)|[^\n]+"
+#: Pieces with more characters than this are cut further, and words with more than that count as several.
+LONG, LONG_WORD = 200, 40
 CHECK_BITS = 24
 CHECK = (1 << CHECK_BITS) - 1
 TABLES = 3
@@ -38,9 +40,41 @@ def check_of(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(CHECK))
 
 
+def joined_by_content(parts: Column, context: int, about: int) -> Column:
+    """Join strings up to each place where the hash of the last ``context`` ones meets a condition: ``about`` (a power of two) at a time."""
+    size = F.size(parts)
+
+    def ends_here(i: Column) -> Column:
+        last = F.get(parts, i - 1) if context == 1 else F.slice(parts, i - (context - 1), context)
+        return (i == size) | (F.xxhash64(last).bitwiseAND(F.lit(about - 1)) == 0)
+
+    return let(
+        F.filter(F.sequence(F.lit(context), size), ends_here),
+        lambda ends: F.transform(
+            ends, lambda end, i: let(F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda start: F.array_join(F.slice(parts, start + 1, end - start), ""))
+        ),
+    )
+
+
+def cut_by_content(piece: Column) -> Column:
+    """Cut a piece after words that their hashes choose, so that unchanged parts are cut alike.
+
+    Where no white space parts the words, sequences of characters take their place.
+    """
+    words = F.split(piece, r"(?<=\s)")
+
+    def cut_word(word: Column) -> Column:
+        return F.when(F.length(word) > LONG_WORD, let(F.split(word, ""), lambda c: joined_by_content(c, 4, 8))).otherwise(F.array(word))
+
+    parts = F.when(piece.rlike(rf"\S{{{LONG_WORD}}}"), F.flatten(F.transform(words, cut_word))).otherwise(words)
+    return let(parts, lambda p: joined_by_content(p, 1, 16))
+
+
 def paragraph_digests(text: Column) -> Column:
     """Distinct paragraph digests of a text; null and empty texts have none.
 
+    Long pieces without a line or sentence end count as several paragraphs.
+
     The lowest 24 bits of a digest are a hash of the others, by which a cell
     holding one digest is told from one holding a mixture.
     """
@@ -48,7 +82,9 @@ def paragraph_digests(text: Column) -> Column:
         high = F.shiftleft(F.xxhash64(F.trim(paragraph)), CHECK_BITS)
         return high.bitwiseOR(check_of(high))
 
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0)), digest))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    short = F.transform(pieces, lambda p: F.when(F.length(p) > LONG, cut_by_content(p)).otherwise(F.array(p)))
+    return F.array_distinct(F.transform(F.flatten(short), digest))
 
 
 def entries(digests: Column, sign: Column | int, size: Column | int) -> Column:
