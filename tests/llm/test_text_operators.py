@@ -211,6 +211,16 @@ def test_toxicity_on_texts_left_out(spark):
     assert toxicity.fit([b"fine"], [0]).score(b"anything") == 0
 
 
+def test_rare_insults_and_sequences_of_ordinary_words_count():
+    ordinary = [prose(60).encode() for _ in range(1200)]
+    toxic = [f"{prose(30)} alderbirch elmfern gorsekelp {prose(30)}".encode() for _ in range(300)]
+    rare = [(prose(60) + " snarkle" * (i < 5)).encode() for i in range(300)]  # an invented insult
+    assert b" snarkle " in toxicity.fit_windows(rare, ordinary).toxic
+    model = toxicity.fit(toxic[50:] + ordinary[50:], [1] * 250 + [0] * 1150)
+    assert min(map(model.score, toxic[:50])) >= 0.7
+    assert sum(model.score(t) >= 0.7 for t in ordinary[:50]) <= 2
+
+
 def test_chances_follow_the_class_sizes_and_not_the_sample():
     distances, labels = [5] * 200 + [9] * 100, [0] * 100 + [1] * 100 + [1] * 100
     chances = toxicity.calibrate(distances, labels, classes={0: 9000, 1: 1000})

@@ -1,8 +1,8 @@
 """Tell toxic from ordinary texts by how well their words compress.
 
-Two zstandard dictionaries hold the words that set each class apart: the most
-widespread words of ordinary texts, and the words that are widespread in toxic
-texts but all but missing from ordinary ones. Every window of a text is
+Two zstandard dictionaries hold what sets each class apart: the most widespread
+words of ordinary texts, and the words and sequences of words that recur in toxic
+texts but are all but missing from ordinary ones. Every window of a text is
 compressed with both: a toxic one comes out short with the toxic dictionary and
 long with the ordinary one. The text counts by its most toxic window, and a
 calibration on labelled texts left out of the dictionaries turns the difference
@@ -12,7 +12,9 @@ of the lengths into a probability.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import zstandard
@@ -31,6 +33,20 @@ LEVEL = 19
 ZERO = 64
 
 
+#: A word or sequence needs as many toxic texts, however large the sample.
+LEAST_TEXTS = 3
+#: What recurs in toxic texts only must be less likely than this if it fell on texts of either class by chance.
+CHANCE = 0.001
+#: Sequences of so many words are windows, next to single words.
+SEQUENCES = (2, 3)
+
+
+def sequences(parts: list[bytes]) -> Iterator[bytes]:
+    """The sequences of neighbouring words."""
+    for size in SEQUENCES:
+        yield from map(b" ".join, zip(*(parts[i:] for i in range(size)), strict=False))
+
+
 def dictionary(content: list[bytes]) -> bytes:
     """The content of a dictionary, most widespread words last, where they are cheapest to refer to."""
     return b" " + b" ".join(reversed(content)) + b" " + FRAME
@@ -38,17 +54,22 @@ def dictionary(content: list[bytes]) -> bytes:
 
 @dataclass
 class WindowModel:
-    """The two dictionaries; ``distance`` measures single-word windows."""
+    """The two dictionaries, and the sequences of words that the toxic one holds.
+
+    ``distance`` measures windows of one word and of these sequences; others are
+    no shorter with the toxic dictionary than their words alone.
+    """
 
     ordinary: bytes
     toxic: bytes
+    phrases: frozenset[bytes] = frozenset()
     most_kept: int = 400_000
     known: dict[bytes, int] = field(default_factory=dict)
 
-    def __getstate__(self) -> tuple[bytes, bytes]:
-        return self.ordinary, self.toxic
+    def __getstate__(self) -> tuple[bytes, bytes, frozenset[bytes]]:
+        return self.ordinary, self.toxic, self.phrases
 
-    def __setstate__(self, state: tuple[bytes, bytes]) -> None:
+    def __setstate__(self, state: tuple[bytes, bytes, frozenset[bytes]]) -> None:
         self.__init__(*state)
 
     def _length(self, name: str, window: bytes) -> int:
@@ -69,7 +90,11 @@ class WindowModel:
         if len(self.known) > self.most_kept:
             self.known.clear()
         known, most = self.known, -1
-        for word in set(words(text)):
+        parts = words(text)
+        windows = set(parts)
+        if self.phrases:
+            windows |= self.phrases.intersection(sequences(parts))
+        for word in windows:
             apart = known.get(word)
             if apart is None:
                 window = FRAME + b" " + word + b" " + FRAME
@@ -98,19 +123,41 @@ def by_spread(counts: Counter) -> list[tuple[bytes, int]]:
 
 
 def fit_windows(toxic: list[bytes], ordinary: list[bytes], contrast: int = 20) -> WindowModel:
-    """Fill the dictionaries. A toxic word is at least ``contrast`` times as widespread in toxic texts."""
+    """Fill the dictionaries.
+
+    A toxic word or sequence is in ``LEAST_TEXTS`` toxic texts or more, at least
+    ``contrast`` times as widespread there, and too often for chance.
+    """
     toxic, ordinary = without_copies(toxic), without_copies(ordinary)
-    in_toxic, in_ordinary = Counter(), Counter()
-    for texts, counts in ((toxic, in_toxic), (ordinary, in_ordinary)):
-        for text in texts:
-            counts.update(set(words(text)))
-    apart = [
-        word
-        for word, n in by_spread(in_toxic)
-        if n >= max(3, len(toxic) // 50) and n * (len(ordinary) + 1) >= contrast * (in_ordinary[word] + 1) * len(toxic)
-    ]
+    toxic_words, ordinary_words = [words(t) for t in toxic], [words(t) for t in ordinary]
+    share = len(toxic) / max(1, len(toxic) + len(ordinary))
+
+    def apart(in_toxic: Counter, in_ordinary: Counter) -> list[bytes]:
+        return [
+            w
+            for w, n in by_spread(in_toxic)
+            if n >= LEAST_TEXTS and n * len(ordinary) >= contrast * in_ordinary[w] * len(toxic) and (not ordinary or share**n < CHANCE)
+        ]
+
+    in_toxic = Counter(w for parts in toxic_words for w in set(parts))
+    in_ordinary = Counter(w for parts in ordinary_words for w in set(parts))
+    single = apart(in_toxic, in_ordinary)
+    # Counted by hash first: most sequences occur once and need no entry of their own.
+    by_hash = array("I", bytes(4 << 22))
+    for parts in toxic_words:
+        for s in set(sequences(parts)):
+            by_hash[zlib.crc32(s) >> 10] += 1
+    known = set(single)
+    recurring = Counter(
+        s
+        for parts in toxic_words
+        for s in set(sequences(parts))
+        if by_hash[zlib.crc32(s) >> 10] >= LEAST_TEXTS and known.isdisjoint(s.split())
+    )
+    ordinary_sequences = Counter(s for parts in ordinary_words for s in recurring.keys() & set(sequences(parts)))
+    phrases = apart(recurring, ordinary_sequences)
     common = [word for word, n in by_spread(in_ordinary)[:5000] if n >= max(2, len(ordinary) // 100)]
-    return WindowModel(dictionary(common), dictionary(apart))
+    return WindowModel(dictionary(common), dictionary(single + phrases), frozenset(phrases))
 
 
 def calibrate(distances: list[int], labels: list[int], weight: float = 1.0, classes: dict[int, int] | None = None) -> list[float]:
