@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from tillroll.llm import (
     main_text,
     mixing,
     near_duplicates,
+    periodic_runs,
     repeats,
     resampling,
     secret_scan,
+    token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -147,3 +152,63 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = main_text.extract_main_text(table(spark, tables_dir, "pages"), keep=["page_id", "url"])
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four main directions of the distinct ones, one row for each direction."""
+    rows = table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(rows)
+    shares = [float(v) for v in model.variances / (model.total_variance or float("nan"))]
+    found = whitening.whiten(rows, model, keep=["vec_id"])
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(shares or [0.0]), F.col("place") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def with_planted_loops(docs: DataFrame) -> DataFrame:
+    """Make a tenth of the texts, picked by their id's checksum, repeat some of their words up to the end.
+
+    Such a text goes on from its word a with copies of the p words that start there.
+    """
+    checksum = F.crc32(F.col("doc_id").cast("string"))
+    words = docs.select("*", F.when(checksum % 10 == 0, F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("_words"))
+    n, g = F.size("_words"), F.floor(checksum / 10)
+    a = (g % n).cast("int")
+    p = (1 + F.floor((n - a) / (3 + g % 8))).cast("int")
+    sized = words.select("*", n.alias("_n"), F.when(n > 0, a).alias("_a"), F.when(n > 0, p).alias("_p"))
+    copies = F.flatten(F.array_repeat(F.slice("_words", F.col("_a") + 1, F.col("_p")), F.ceil((F.col("_n") - F.col("_a")) / F.col("_p")).cast("int")))
+    looped = F.concat(F.slice("_words", F.lit(1), F.col("_a")), F.slice(copies, F.lit(1), F.col("_n") - F.col("_a")))
+    return sized.select("doc_id", F.when(F.col("_n") > 0, F.array_join(looped, " ")).otherwise(F.col("text")).alias("text"))
+
+
+def word_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periodic runs of every document, a tenth of them made to loop, and the texts without the repeats."""
+    docs = with_planted_loops(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = periodic_runs.find_periodic_runs(docs, keep=["doc_id"])
+    # The greatest length comes first; equally long runs keep their order by start, then period.
+    ranked = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    top = found.withColumn("_top", F.get(ranked, F.lit(0)))
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "_top.start",
+        "_top.length",
+        "_top.period",
+        F.floor(F.col("_top.length") * 1000 / F.col("_top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a context of 2,048."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_counts.count_tokens(table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
