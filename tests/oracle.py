@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["raw_transactions", "exchange_rates", "landing_files", "order_status_updates", "deletion_requests"]
+TABLES = ["raw_transactions", "exchange_rates", "landing_files", "order_status_updates", "deletion_requests", "check_results"]
 
 
 def duck(tables_dir: str):

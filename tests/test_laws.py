@@ -315,7 +315,7 @@ def test_master_tables_carry_metadata(spark, sf0001):
     wh = Warehouse(spark, run_folder(spark, "law_metadata"), prefix="law_meta")
     full_build(spark, read_raw(spark, sf0001), read_rates(spark, sf0001), DEFAULT_RUN_TS, wh, fail_on_error=False)
     props = wh.table_properties("master", "master_users")
-    assert props["tillroll.grain"] == "one row per source_user_id"
+    assert props["tillroll.grain"] == "one row per user"
     assert {"tillroll.owner", "tillroll.version"} <= set(props)
     with pytest.raises(ChecksFailed):
         full_build(spark, read_raw(spark, sf0001), read_rates(spark, sf0001), DEFAULT_RUN_TS, wh)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.codes import SOURCE_SYSTEM, customer_segment
@@ -32,8 +32,12 @@ def user_metrics(staging: DataFrame) -> DataFrame:
 
 def build_users(staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One row per cleaned user id, with metrics, segment and placeholder history columns."""
-    m = user_metrics(staging)
-    return m.select(
+    return user_rows(user_metrics(staging), ntz(run_ts))
+
+
+def user_rows(metrics: DataFrame, valid_from: Column) -> DataFrame:
+    """The user dimension's rows from each user's metrics."""
+    return metrics.select(
         md5_key("user_id").alias("user_master_id"),
         F.col("user_id").alias("source_user_id"),
         "first_purchase_date",
@@ -43,7 +47,7 @@ def build_users(staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
         customer_segment("total_orders").alias("customer_segment"),
         F.lit(SOURCE_SYSTEM).alias("source_system"),
         F.col("last_loaded_at").cast("timestamp_ntz").alias("last_loaded_at"),
-        ntz(run_ts).alias("dbt_valid_from"),
+        valid_from.alias("dbt_valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to"),
         F.lit(True).alias("is_current"),
         F.lit(False).alias("is_deleted"),
@@ -71,12 +75,16 @@ def product_metrics(staging: DataFrame) -> DataFrame:
 
 def build_products(staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One row per (product_id, category) with exact mean price and twice-rounded mean discount."""
-    m = product_metrics(staging)
+    return product_rows(product_metrics(staging), ntz(run_ts))
+
+
+def product_rows(metrics: DataFrame, valid_from: Column) -> DataFrame:
+    """The product dimension's rows from the metrics of each product and category."""
     avg_price = F.coalesce(mean_cents(F.col("price_cents_sum"), F.col("price_count")), F.lit(0).cast("decimal(18,2)"))
     avg_discount = F.when(
         F.col("discount_count") > 0, mean_whole_via_hundredths(F.col("discount_sum"), F.col("discount_count"))
     ).otherwise(F.lit(0).cast("decimal(38,0)"))
-    return m.select(
+    return metrics.select(
         md5_key("product_id").alias("product_master_id"),
         F.col("product_id").alias("source_product_id"),
         "category",
@@ -87,7 +95,7 @@ def build_products(staging: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "first_sold_date",
         "last_sold_date",
         F.lit(SOURCE_SYSTEM).alias("source_system"),
-        ntz(run_ts).alias("dbt_valid_from"),
+        valid_from.alias("dbt_valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to"),
         F.lit(True).alias("is_current"),
     )

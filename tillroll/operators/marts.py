@@ -6,10 +6,13 @@ Every mart is one grouping of the fact or a dimension. Sums of money are exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import SUM_TYPE, cents
+from tillroll.operators.staging import required_present
 
 
 def segment_summary(users: DataFrame) -> DataFrame:
@@ -193,3 +196,35 @@ def approx_price_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def revenue_reconciliation(raw: DataFrame, staging: DataFrame, orders: DataFrame) -> DataFrame:
+    """USD revenue of each load, from the raw rows to the order fact.
+
+    A transaction counts as a sale in the load that delivered it first; further
+    deliveries are repeats. Each side is summed up per load before they meet.
+    """
+
+    def per_load(rows: DataFrame, load: str, name: str, amount: Column) -> DataFrame:
+        return rows.groupBy(F.col(load).alias("loaded_at")).agg(F.sum(amount).cast(SUM_TYPE).alias(name))
+
+    first = staging.groupBy("transaction_id").agg(F.min(F.struct("loaded_at", cents("final_price").alias("usd"))).alias("sale"))
+    sides = [
+        per_load(raw, "LOADED_AT", "raw", cents("FINAL_PRICE_RS")),
+        per_load(raw.where(~required_present()), "LOADED_AT", "rejected", cents("FINAL_PRICE_RS")),
+        per_load(staging, "loaded_at", "staged", cents("final_price")),
+        per_load(first.select("sale.*"), "loaded_at", "sold", F.col("usd")),
+        per_load(orders, "source_loaded_at", "orders", F.col("original_final_price")),
+    ]
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides).groupBy("loaded_at").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM_TYPE).alias(c) for c in ("raw", "rejected", "staged", "sold", "orders")]
+    )
+    return joined.select(
+        "loaded_at",
+        F.col("raw").alias("raw_usd"),
+        F.col("rejected").alias("rejected_usd"),
+        F.col("staged").alias("staged_usd"),
+        (F.col("staged") - F.col("sold")).cast(SUM_TYPE).alias("repeated_usd"),
+        F.col("orders").alias("orders_usd"),
+        (F.col("orders") - F.col("staged")).cast(SUM_TYPE).alias("fan_out_usd"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ntz
-from tillroll.functions.money import SUM_TYPE, cents
+from tillroll.functions.money import PERCENT_TYPE, SUM_TYPE, cents
 
 WATCHED_NULL_COLUMNS = ["purchase_date", "payment_method", "discount_percentage"]
 
@@ -148,6 +148,67 @@ def null_drift(staging: DataFrame, warn: float = 0.01, error: float = 0.05) -> D
     )
 
 
+def null_counts_per_load_day(staging: DataFrame) -> DataFrame:
+    """Rows and NULLs of watched master columns, for the tables built from each load day alone.
+
+    All days are built in one pass. A day's line items are first counted per
+    product, category and user, which gives the users and products of that day;
+    an order stands once for each category its product has on that day.
+    """
+    day = F.to_date("loaded_at").alias("load_date")
+
+    def per_day(built: DataFrame, relation: str, nulls: dict[str, Column], rows: Column) -> DataFrame:
+        counts = [F.struct(F.lit(c).alias("column_name"), F.coalesce(n, F.lit(0)).cast("long").alias("nulls")) for c, n in nulls.items()]
+        grouped = built.groupBy("load_date").agg(rows.cast("long").alias("rows"), F.array(*counts).alias("counts"))
+        return grouped.select("load_date", F.lit(relation).alias("relation"), "rows", F.inline("counts"))
+
+    # max(...is not null) is false where every date of the group is missing, as the earliest one then is too.
+    dated = F.max(F.col("purchase_date").isNotNull()).alias("dated")
+    users = staging.groupBy(day, "user_id").agg(dated)
+    missing = {
+        "order_date": F.col("purchase_date").isNull(),
+        "payment_method": F.col("payment_method").isNull(),
+        "discount_percentage": F.expr(f"try_cast(discount_percentage AS {PERCENT_TYPE})").isNull(),
+    }
+    products = staging.groupBy(day, "product_id", "category").agg(
+        dated, F.count("*").alias("items"), *[F.count_if(c).alias(name) for name, c in missing.items()]
+    )
+    orders = products.groupBy("load_date", "product_id").agg(
+        *[(F.count("*") * F.sum(name)).alias(name) for name in ("items", *missing)]
+    )
+    undated, every = F.count_if(~F.col("dated")), F.count("*")
+    return (
+        per_day(users, "master_users", {"first_purchase_date": undated}, every)
+        .unionByName(per_day(products, "master_products", {"first_sold_date": undated}, every))
+        .unionByName(per_day(orders, "master_orders", {name: F.sum(name) for name in missing}, F.sum("items")))
+    )
+
+
+def master_null_drift(staging: DataFrame, warn_percent: int = 1, error_percent: int = 5) -> DataFrame:
+    """Null rates of the master tables per load day, their change from the day before, and its grade.
+
+    Grades compare whole numbers, so a change of exactly the threshold passes it.
+    """
+    w = Window.partitionBy("relation", "column_name").orderBy("load_date")
+    exact = "decimal(38,0)"
+    before, before_rows = F.lag("nulls").over(w), F.lag("rows").over(w)
+    counts = null_counts_per_load_day(staging).withColumns({"_nulls": before, "_rows": before_rows})
+    rate = F.col("nulls") / F.col("rows")
+    # a/b - c/d > p/100 without a division: 100 * |a*d - c*b| > p * b*d
+    moved = F.abs(F.col("nulls").cast(exact) * F.col("_rows") - F.col("_nulls").cast(exact) * F.col("rows")) * 100
+    scale = F.col("rows").cast(exact) * F.col("_rows")
+    status = F.when(moved > scale * error_percent, "error").when(moved > scale * warn_percent, "warn").otherwise("pass")
+    return counts.select(
+        "load_date",
+        "relation",
+        "column_name",
+        "rows",
+        rate.alias("null_rate"),
+        (rate - F.col("_nulls") / F.col("_rows")).alias("change"),
+        status.alias("status"),
+    )
+
+
 METRIC_NAMES = ["row_count", "distinct_users", "revenue_usd", "null_rate_purchase_date", "null_rate_payment_method"]
 
 

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.check_history import log_run, run_id
 from tillroll.operators.currency import latest_rate
 from tillroll.operators.dimensions import build_products, build_users
 from tillroll.operators.orders import build_orders
 from tillroll.operators.quality import check_report
 from tillroll.operators.staging import publish_staging, stage_transactions
-from tillroll.schemas import ORDERS_SCHEMA, PRODUCTS_SCHEMA, TABLE_METADATA, USERS_SCHEMA
+from tillroll.schemas import ORDERS_SCHEMA, PRODUCTS_SCHEMA, USERS_SCHEMA
 from tillroll.sources.sinks import Warehouse, enforce_schema
 
 
@@ -80,6 +81,8 @@ def full_build(
 ) -> BuildResult:
     """Build and write every table of one run, then run and write all checks.
 
+    The report is also added to the history of check results.
+
     Raises :class:`ChecksFailed` after writing everything when an error-level
     check fails and ``fail_on_error`` is set; the report and tables stay.
     """
@@ -93,10 +96,8 @@ def full_build(
     # their stages share the cluster instead of running back to back.
     with ThreadPoolExecutor(max_workers=2) as pool:
         done = [
-            pool.submit(warehouse.write, users, "master", "master_users", metadata=TABLE_METADATA["master_users"]),
-            pool.submit(
-                warehouse.write, products, "master", "master_products", metadata=TABLE_METADATA["master_products"]
-            ),
+            pool.submit(warehouse.write_master, users, "master_users"),
+            pool.submit(warehouse.write_master, products, "master_products"),
         ]
         for f in done:
             f.result()
@@ -105,13 +106,14 @@ def full_build(
     orders = enforce_schema(
         build_orders(staging, products, latest_rate(rates), run_ts), ORDERS_SCHEMA, "master_orders"
     )
-    warehouse.write(orders, "master", "master_orders", metadata=TABLE_METADATA["master_orders"])
+    warehouse.write_master(orders, "master_orders")
     orders = warehouse.read("master", "master_orders")
     models = Models(raw, rates, staging, users, products, orders)
 
     report = check_report(models.relations(), run_ts.date())
     warehouse.write(report, "audit", "check_report")
     report = warehouse.read("audit", "check_report")
+    log_run(spark, report, run_id(run_ts), run_ts, warehouse.path("audit", "check_history"))
     summary = build_summary(spark, models, report)
     failed = report.where(F.col("status") == "error").limit(1).count() > 0
     if failed and fail_on_error:

@@ -271,6 +271,24 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart(master_orders(spark, tables_dir))
 
 
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each load's USD revenue into the order fact."""
+    from tillroll.operators.marts import revenue_reconciliation as reconcile
+
+    m = _models(spark, tables_dir)
+    return reconcile(m.raw, m.staging, m.orders)
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Score users by how recently, how often and for how much they bought."""
+    from tillroll.operators import scores
+
+    # Scoring reads the users' measures several times, so they are worked out once and written.
+    path = run_folder(spark, "rfm_scores") + "/user_measures"
+    scores.user_measures(_staging(spark, tables_dir), as_of).write.parquet(path)
+    return scores.rfm_scores(spark.read.parquet(path))
+
+
 # --- monitoring ----------------------------------------------------------------------
 
 
@@ -300,6 +318,20 @@ def null_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift(_staging(spark, tables_dir))
 
 
+def master_null_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null rates of the three master tables per load day, graded by their change."""
+    from tillroll.operators.monitoring import master_null_drift as drift
+
+    return drift(_staging(spark, tables_dir))
+
+
+def check_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of check results with the moments at which checks started to fail."""
+    from tillroll.operators.check_history import check_trend as trend
+
+    return trend(read_table(spark, tables_dir, "check_results"))
+
+
 def anomaly_metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators.monitoring import append_metrics, daily_metrics
 
@@ -445,6 +477,17 @@ def gdpr_delete(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFA
     return flagged.select("user_master_id", "source_user_id", "is_deleted", "deleted_at", "deleted_reason")
 
 
+def gdpr_mask(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the user table and the order fact with deleted users masked; list the masked users."""
+    from tillroll.operators import privacy
+
+    m, requests = _models(spark, tables_dir, run_ts), read_table(spark, tables_dir, "deletion_requests")
+    warehouse = Warehouse(spark, run_folder(spark, "gdpr_mask"))
+    warehouse.write(privacy.mask_users(m.users, requests, run_ts), "master", "master_users")
+    warehouse.write(privacy.mask_orders(m.orders, requests, run_ts), "master", "master_orders")
+    return privacy.masked_user_report(warehouse.read("master", "master_users"), warehouse.read("master", "master_orders"))
+
+
 def orders_without_deleted_users(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     from tillroll.operators import privacy
 
@@ -504,6 +547,28 @@ def incremental_staging(spark: SparkSession, tables_dir: str, watermark: dt.date
     return incremental.incremental_staging(spark, raw, target).rows
 
 
+def incremental_build(
+    spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_CUTOFF, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Bring tables built from the loads up to ``since`` up to date with all later loads."""
+    from tillroll.plans.nightly import advance_build
+
+    root = run_folder(spark, "incremental_build")
+    raw, rates = read_raw(spark, tables_dir), read_rates(spark, tables_dir)
+    advance_build(spark, raw, rates, root, run_ts - dt.timedelta(days=1), through=since, run_checks=False)
+    return advance_build(spark, raw, rates, root, run_ts)
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the master tables, then list their columns and metadata as stored."""
+    m = _models(spark, tables_dir)
+    warehouse = Warehouse(spark, run_folder(spark, "data_dictionary"))
+    tables = {"master_users": m.users, "master_products": m.products, "master_orders": m.orders}
+    for name, rows in tables.items():
+        warehouse.write_master(rows, name)
+    return warehouse.dictionary("master", list(tables))
+
+
 def stored_check_failures(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     from tillroll.plans.review import store_check_failures
 

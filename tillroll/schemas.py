@@ -104,21 +104,81 @@ USERS_SCHEMA = _schema(USERS_DDL)
 PRODUCTS_SCHEMA = _schema(PRODUCTS_DDL)
 ORDERS_SCHEMA = _schema(ORDERS_DDL)
 
-# Table metadata recorded with each master table ('owner' itself is reserved by Spark).
-TABLE_METADATA = {
-    "master_users": {
-        "tillroll.owner": "data-engineering",
-        "tillroll.grain": "one row per source_user_id",
+DICTIONARY_DDL = (
+    "relation string, position int, column_name string, data_type string, comment string, owner string, "
+    "grain string, contains_pii boolean, version int"
+)
+
+
+def _about(grain: str, contains_pii: bool) -> dict[str, str]:
+    """Table metadata recorded with each master table ('owner' itself is reserved by Spark)."""
+    return {
+        "tillroll.owner": "data_engineering",
+        "tillroll.grain": grain,
+        "tillroll.contains_pii": str(contains_pii).lower(),
         "tillroll.version": "1",
+    }
+
+
+TABLE_METADATA = {
+    "master_users": _about("one row per user", contains_pii=True),
+    "master_products": _about("one row per product", contains_pii=False),
+    "master_orders": _about("one row per transaction", contains_pii=False),
+}
+
+_HISTORY_COMMENTS = {
+    "source_system": "System that delivered the data",
+    "dbt_valid_from": "Start of this version of the row",
+    "dbt_valid_to": "End of this version of the row; empty while it is current",
+    "is_current": "Whether this is the latest version of the row",
+}
+
+COLUMN_COMMENTS = {
+    "master_users": _HISTORY_COMMENTS
+    | {
+        "user_master_id": "Key of the user, the MD5 of source_user_id",
+        "source_user_id": "Buyer id as delivered, in upper case and without outer spaces",
+        "first_purchase_date": "Day of the user's first purchase",
+        "last_purchase_date": "Day of the user's latest purchase",
+        "total_orders": "Number of different transactions",
+        "lifetime_value": "Final prices of all the user's line items, in USD",
+        "customer_segment": "Segment by number of orders: NEW, REPEAT, LOYAL or VIP",
+        "last_loaded_at": "Latest load with a purchase of this user",
+        "is_deleted": "Whether the user asked to be erased",
+        "deleted_at": "Time of the user's first erasure request",
+        "deleted_reason": "Reason given in that request",
     },
-    "master_products": {
-        "tillroll.owner": "data-engineering",
-        "tillroll.grain": "one row per source_product_id and category",
-        "tillroll.version": "1",
+    "master_products": _HISTORY_COMMENTS
+    | {
+        "product_master_id": "Key of the product, the MD5 of source_product_id",
+        "source_product_id": "Product id as delivered, in upper case and without outer spaces",
+        "category": "Product category",
+        "times_sold": "Number of different transactions",
+        "unique_customers": "Number of different buyers",
+        "avg_price": "Mean list price in USD",
+        "avg_discount_pct": "Mean discount in percent, as a whole number",
+        "first_sold_date": "Day of the first sale",
+        "last_sold_date": "Day of the latest sale",
     },
     "master_orders": {
-        "tillroll.owner": "data-engineering",
-        "tillroll.grain": "one row per staged line item",
-        "tillroll.version": "1",
+        "order_master_id": "Key of the order row, the MD5 of source_transaction_id",
+        "source_transaction_id": "Key of the line item, the MD5 of its raw key fields",
+        "user_master_id": "Key of the buyer in master_users",
+        "product_master_id": "Key of the product in master_products",
+        "order_date": "Day of the purchase; empty if the delivered text is no date",
+        "payment_method": "How the buyer paid",
+        "product_category": "Category of the product row that this order row belongs to",
+        "original_price": "List price in USD",
+        "original_final_price": "Price after discount in USD",
+        "discount_percentage": "Discount in percent",
+        "price_gbp": "List price in GBP at the latest rate",
+        "final_price_gbp": "Price after discount in GBP at the latest rate",
+        "discount_amount_gbp": "Difference between list price and final price in GBP",
+        "reporting_currency": "Currency of the converted amounts",
+        "order_status": "Latest known status of the order",
+        "source_system": "System that delivered the data",
+        "source_loaded_at": "Load that delivered the line item",
+        "dbt_processed_at": "When the row was built",
+        "dbt_updated_at": "When the row last changed",
     },
 }

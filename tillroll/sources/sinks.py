@@ -11,8 +11,11 @@ import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.schemas import COLUMN_COMMENTS, DICTIONARY_DDL, TABLE_METADATA
+
 
 class SchemaMismatch(ValueError):
     """A DataFrame does not have the declared column names and types."""
@@ -63,10 +66,16 @@ class Warehouse:
         name: str,
         *,
         metadata: dict[str, str] | None = None,
+        comments: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
         mode: str = "overwrite",
     ) -> str:
-        """Write ``df`` as table ``layer.name``, replacing its old contents."""
+        """Write ``df`` as table ``layer.name``, replacing its old contents.
+
+        ``metadata`` is stored with the table and ``comments`` with its columns.
+        """
+        if comments:
+            df = df.select(*[F.col(_quote(c)).alias(c, metadata={"comment": comments[c]} if c in comments else {}) for c in df.columns])
         db = self.database(layer)
         # Writes may run from several threads; catalog changes go one at a time.
         with self._catalog_lock:
@@ -82,9 +91,28 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
         return self.path(layer, name)
 
+    def write_master(self, df: DataFrame, name: str) -> str:
+        """Write a master table with its declared metadata and column descriptions."""
+        return self.write(df, "master", name, metadata=TABLE_METADATA[name], comments=COLUMN_COMMENTS[name])
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
     def table_properties(self, layer: str, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.database(layer))}.{_quote(name)}").collect()
         return {r["key"]: r["value"] for r in rows}
+
+    def dictionary(self, layer: str, names: list[str]) -> DataFrame:
+        """Every column of the named tables, with what the stored tables say about it and about themselves."""
+        rows = []
+        for name in names:
+            about = self.table_properties(layer, name)
+            columns = self.spark.table(f"{_quote(self.database(layer))}.{_quote(name)}").schema.fields
+            rows += [
+                (
+                    name, i, c.name, _plain(c.dataType), c.metadata.get("comment"), about["tillroll.owner"],
+                    about["tillroll.grain"], about["tillroll.contains_pii"] == "true", int(about["tillroll.version"]),
+                )
+                for i, c in enumerate(columns, 1)
+            ]
+        return self.spark.createDataFrame(rows, DICTIONARY_DDL)
