@@ -307,6 +307,36 @@ def test_stepwise_history_equals_closed_form(spark, sf001, steps):
     assert rows_of(history_jobs.product_history_view(products)) == rows_of(history.scd2_products(stg))
 
 
+def test_stops_before_the_marker_resume_at_the_next_load(spark, sf0001, monkeypatch):
+    from tillroll.plans import history_jobs
+    from tillroll.sources.steps import Step
+
+    stg, updates = queries.stg_transactions(spark, sf0001), read_table(spark, sf0001, "order_status_updates")
+    roots = [run_folder(spark, "law_stopped") for _ in range(3)]
+    middle = dt.datetime(2024, 1, 1)
+    runs = [
+        lambda through: history_jobs.advance_user_history(spark, stg, roots[0], through),
+        lambda through: history_jobs.advance_product_history(spark, stg, roots[1], through),
+        lambda through: status.merge_status_batches(spark, updates, roots[2], through and through.date()),
+    ]
+
+    def stop(self, **values):
+        raise InterruptedError
+
+    results = []
+    for run in runs:
+        for through in (middle, None):
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(Step, "finish", stop)
+                run(through)
+            result = run(through)
+        results.append(result)
+    assert rows_of(history_jobs.user_history_view(results[0])) == rows_of(history.scd2_users(stg))
+    assert rows_of(history_jobs.product_history_view(results[1])) == rows_of(history.scd2_products(stg))
+    once = status.merge_status_batches(spark, updates, run_folder(spark, "law_stopped"))
+    assert rows_of(results[2]) == rows_of(once)
+
+
 def test_master_tables_carry_metadata(spark, sf0001):
     from tillroll.plans.build import ChecksFailed, full_build
     from tillroll.sources.sinks import Warehouse

@@ -11,14 +11,16 @@ after any sequence of batches equals one merge of all of them.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.runtime import path_exists
 from tillroll.functions.codes import normalize_status
 from tillroll.functions.dates import ntz
 from tillroll.functions.keys import transaction_key
 from tillroll.functions.money import cents
+from tillroll.runtime import path_exists
+from tillroll.sources.steps import Step
 
 ORDER_KEY = "source_transaction_id"
 
@@ -99,50 +101,32 @@ def _state_rows(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _read_marker(spark: SparkSession, state_dir: str) -> dict:
-    path = f"{state_dir.rstrip('/')}/_last_batch"
-    if not path_exists(spark, path):
-        return {}
-    row = spark.read.json(path).first()
-    return row.asDict() if row else {}
-
-
-def _write_marker(spark: SparkSession, state_dir: str, marker: dict) -> None:
-    spark.createDataFrame([marker]).coalesce(1).write.mode("overwrite").json(f"{state_dir.rstrip('/')}/_last_batch")
-
-
 def merge_status_batches(
     spark: SparkSession, updates: DataFrame, state_dir: str, through_day: dt.date | None = None
-) -> DataFrame:
+) -> DataFrame | None:
     """Merge the daily arrival batches not yet merged, up to ``through_day``.
 
     The state (winning update and the day of its batch per transaction key) is
-    stored under ``state_dir`` as one Parquet version per merged batch day, and
-    a marker names the last merged day and its version; the marker is replaced
-    only after the new version is written, so a stop at any point resumes from
-    the next unmerged batch. Pending batches are merged together, which gives
-    the same state as merging them one by one because the winner is a maximum.
+    stored under ``state_dir`` in hash buckets; a stop at any point resumes
+    from the next unmerged batch (see :mod:`tillroll.sources.steps`). Pending
+    batches are merged together, which gives the same state as merging them
+    one by one because the winner is a maximum. None if nothing ever arrived.
     """
-    marker = _read_marker(spark, state_dir)
-    last = dt.date.fromisoformat(marker["last_day"]) if marker.get("last_day") else None
+    step = Step(spark, state_dir)
     batch = usable_updates(updates).withColumn("batch_day", F.to_date("loaded_at"))
-    if last is not None:
-        batch = batch.where(F.col("batch_day") > F.lit(last))
+    if last := step.values.get("last_day"):
+        batch = batch.where(F.col("batch_day") > F.lit(dt.date.fromisoformat(last)))
     if through_day is not None:
         batch = batch.where(F.col("batch_day") <= F.lit(through_day))
+    newest = batch.agg(F.max("batch_day")).first()[0]
+    if newest is None:
+        return step.before("winners") if last else None
     incoming = _state_rows(batch.select("transaction_key", _ranked().alias("w"), F.col("batch_day").alias("applied_on")))
-    new_last = batch.agg(F.max("batch_day")).first()[0]
-    if new_last is None:
-        return spark.read.parquet(marker["state"]) if marker.get("state") else None
-    if marker.get("state"):
-        previous = spark.read.parquet(marker["state"])
-        state = _state_rows(previous.unionByName(incoming))
-    else:
-        state = incoming
-    version = f"{state_dir.rstrip('/')}/state_through_{new_last.isoformat()}"
-    state.write.mode("overwrite").parquet(version)
-    _write_marker(spark, state_dir, {"last_day": new_last.isoformat(), "state": version})
-    return spark.read.parquet(version)
+    touched = step.touched(batch, "transaction_key")
+    previous = step.before("winners", incoming.schema, touched)
+    step.replace_buckets("winners", _state_rows(previous.unionByName(incoming)), "transaction_key", touched)
+    step.finish(last_day=newest.isoformat())
+    return step.after("winners")
 
 
 def apply_batch_state(orders: DataFrame, state: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Type-2 histories advanced load by load against the history stored so far.
 
-Each run takes the loads after the stored marker (up to ``through``), works
+Each run takes the loads after the last finished step (up to ``through``), works
 out the tracked values after each of those loads from the stored running
 totals, collapses runs of equal values, closes the current versions that
-change and opens the new ones. The new history and totals are written to a
-new step folder and the marker naming them is written last, so a run that
-stops midway is simply repeated from the same marker. Processing several
+change and opens the new ones. History and totals lie in hash buckets, and a
+step writes only the buckets with keys of the new loads (see
+:mod:`tillroll.sources.steps`); a run that stops midway is simply repeated from
+the step before. Processing several
 pending loads in one run gives the same versions as processing them one at a
 time, because the values after every load are computed, not only after the
 last one.
@@ -14,7 +15,6 @@ last one.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,39 +23,17 @@ from tillroll.functions.codes import customer_segment
 from tillroll.functions.dates import ntz
 from tillroll.functions.keys import md5_key
 from tillroll.functions.money import SUM_TYPE, cents, mean_cents, mean_whole_via_hundredths
+from tillroll.schemas import _schema
+from tillroll.sources.steps import Step
 
-
-@dataclass
-class HistoryStore:
-    """Step folders under ``root`` and a marker naming the parts of the last committed step."""
-
-    spark: SparkSession
-    root: str
-
-    def _marker_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_marker"
-
-    def marker(self) -> dict:
-        try:
-            row = self.spark.read.json(self._marker_path()).first()
-        except Exception:
-            return {}
-        return row.asDict() if row else {}
-
-    def step_path(self, step: int, part: str) -> str:
-        return f"{self.root.rstrip('/')}/step={step:06d}/{part}"
-
-    def read(self, marker: dict, part: str) -> DataFrame | None:
-        paths = [p for p in (marker.get(part) or "").split(",") if p]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def write(self, df: DataFrame, step: int, part: str) -> DataFrame:
-        path = self.step_path(step, part)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def commit(self, marker: dict) -> None:
-        self.spark.createDataFrame([marker]).coalesce(1).write.mode("overwrite").json(self._marker_path())
+USER_HISTORY = _schema("user_id string, customer_segment string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+PRODUCT_HISTORY = _schema(
+    "product_id string, category string, avg_price decimal(18,2), avg_discount_pct decimal(38,0), "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+)
+SALES = _schema("user_id string, transaction_id string, load timestamp_ntz")
+ORDER_COUNTS = _schema("user_id string, orders bigint")
+PRODUCT_SUMS = _schema(f"product_id string, category string, p_sum {SUM_TYPE}, p_n bigint, d_sum bigint, d_n bigint")
 
 
 def _pending(staging: DataFrame, last: dt.datetime | None, through: dt.datetime | None) -> DataFrame:
@@ -67,102 +45,58 @@ def _pending(staging: DataFrame, last: dt.datetime | None, through: dt.datetime
     return rows
 
 
-def _fold(
-    history: DataFrame | None,
-    values: DataFrame,
-    keys: list[str],
-    tracked: list[str],
-) -> DataFrame:
+def _fold(history: DataFrame, values: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:
     """Fold per-load values (keys, load, tracked...) into the stored versions."""
     w = Window.partitionBy(*keys).orderBy("load")
-    if history is not None:
-        current = history.where(F.col("is_current")).select(
-            *keys, *[F.col(c).alias(f"cur_{c}") for c in tracked]
-        )
-        values = values.join(current, keys, "left")
-    changed = F.lit(False)
-    for c in tracked:
-        previous = F.coalesce(F.lag(c).over(w), F.col(f"cur_{c}")) if history is not None else F.lag(c).over(w)
-        changed = changed | ~F.col(c).eqNullSafe(previous)
-    is_first_ever = F.lag("load").over(w).isNull()
-    if history is not None:
-        is_first_ever = is_first_ever & F.col(f"cur_{tracked[0]}").isNull()
-    starts = values.withColumn("_start", is_first_ever | changed).where(F.col("_start"))
+    current = history.where(F.col("is_current")).select(*keys, F.struct(*tracked).alias("_current"))
+    now = F.struct(*tracked)
+    before = F.coalesce(F.lag(now).over(w), F.col("_current"))
+    starts = values.join(current, keys, "left").withColumn("_start", before.isNull() | ~now.eqNullSafe(before)).where("_start")
     opened = starts.select(
         *keys, *tracked, F.col("load").alias("valid_from"), F.lead("load").over(w).alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
-    if history is None:
-        return opened
     first_change = opened.groupBy(*keys).agg(F.min("valid_from").alias("_closed_at"))
-    cols = history.columns
-    closed = (
-        history.join(first_change, keys, "left")
-        .select(
-            *[
-                F.when(F.col("is_current") & F.col("_closed_at").isNotNull(), F.col("_closed_at"))
-                .otherwise(F.col("valid_to"))
-                .alias("valid_to")
-                if c == "valid_to"
-                else F.when(F.col("is_current") & F.col("_closed_at").isNotNull(), F.lit(False))
-                .otherwise(F.col("is_current"))
-                .alias("is_current")
-                if c == "is_current"
-                else F.col(c)
-                for c in cols
-            ]
-        )
+    closes = F.col("is_current") & F.col("_closed_at").isNotNull()
+    closed = history.join(first_change, keys, "left").withColumns(
+        {"valid_to": F.when(closes, F.col("_closed_at")).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~closes}
     )
-    return closed.unionByName(opened.select(*cols))
+    return closed.select(history.columns).unionByName(opened)
+
+
+def _last_load(step: Step) -> dt.datetime | None:
+    return dt.datetime.fromisoformat(step.values["last_load"]) if "last_load" in step.values else None
 
 
 def advance_user_history(
     spark: SparkSession, staging: DataFrame, root: str, through: dt.datetime | None = None
 ) -> DataFrame:
-    """Advance the segment history stored under ``root`` by the loads after its marker.
+    """Advance the segment history stored under ``root`` by the loads after its last step.
 
-    The keys first delivered by the pending loads are written as this step's
-    increment, and the history, the order counts and the seen keys are all
-    derived from that written increment rather than from staging again.
+    The sales first delivered by the pending loads are written as this step's
+    increment; the history and the order counts are derived from it.
     """
-    store = HistoryStore(spark, root)
-    marker = store.marker()
-    last = dt.datetime.fromisoformat(marker["last_load"]) if marker.get("last_load") else None
-    step = int(marker.get("step") or 0) + 1
-    batch = _pending(staging, last, through)
-    seen = store.read(marker, "keys")
+    step = Step(spark, root)
+    batch = _pending(staging, _last_load(step), through)
     newest = batch.agg(F.max("loaded_at")).first()[0]
     if newest is None:
-        return store.read(marker, "history")
-    firsts = batch.groupBy("user_id", "transaction_id").agg(F.min("loaded_at").alias("load"))
-    if seen is not None:
-        firsts = firsts.join(seen, ["user_id", "transaction_id"], "left_anti")
-    increment = store.write(firsts, step, "new_keys")
-    per_load = increment.groupBy("user_id", "load").agg(F.count(F.lit(1)).alias("new_orders"))
-    counts = store.read(marker, "counts")
+        return step.before("history", USER_HISTORY)
+    sale = ["user_id", "transaction_id"]
+    firsts = batch.groupBy(*sale).agg(F.min("loaded_at").alias("load"))
+    new = step.append("sales", firsts.join(step.before("sales", SALES).select(*sale), sale, "left_anti"))
+    touched = step.touched(new, "user_id")
+    counts = step.before("counts", ORDER_COUNTS, touched)
+    per_load = new.groupBy("user_id", "load").agg(F.count("*").alias("new_orders")).join(counts, "user_id", "left")
     running = Window.partitionBy("user_id").orderBy("load").rowsBetween(Window.unboundedPreceding, 0)
-    with_base = per_load if counts is None else per_load.join(counts, "user_id", "left")
-    base = F.coalesce(F.col("orders"), F.lit(0)) if counts is not None else F.lit(0)
-    totals = with_base.select("user_id", "load", (base + F.sum("new_orders").over(running)).alias("orders"))
+    total = F.coalesce("orders", F.lit(0)) + F.sum("new_orders").over(running)
+    totals = per_load.select("user_id", "load", total.alias("orders"))
     values = totals.select("user_id", "load", customer_segment("orders").alias("customer_segment"))
-    history = store.write(_fold(store.read(marker, "history"), values, ["user_id"], ["customer_segment"]), step, "history")
-    latest = totals.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("load"))))
-    new_counts = latest.where("_rn = 1").select("user_id", "orders")
-    if counts is not None:
-        new_counts = counts.join(new_counts.withColumnRenamed("orders", "_new"), "user_id", "full_outer").select(
-            "user_id", F.coalesce(F.col("_new"), F.col("orders")).alias("orders")
-        )
-    store.write(new_counts, step, "counts")
-    keys = ",".join(p for p in [marker.get("keys") or "", store.step_path(step, "new_keys")] if p)
-    store.commit(
-        {
-            "step": step,
-            "last_load": newest.isoformat(),
-            "history": store.step_path(step, "history"),
-            "counts": store.step_path(step, "counts"),
-            "keys": keys,
-        }
-    )
-    return history
+    history = _fold(step.before("history", USER_HISTORY, touched), values, ["user_id"], ["customer_segment"])
+    step.replace_buckets("history", history, "user_id", touched)
+    # Counts only grow, so the greatest is the latest.
+    latest = counts.unionByName(totals.select("user_id", "orders")).groupBy("user_id").agg(F.max("orders").alias("orders"))
+    step.replace_buckets("counts", latest, "user_id", touched)
+    step.finish(last_load=newest.isoformat())
+    return step.after("history")
 
 
 def user_history_view(history: DataFrame) -> DataFrame:
@@ -191,57 +125,42 @@ def advance_product_history(
 ) -> DataFrame:
     """Advance the price and discount history stored under ``root`` by the pending loads.
 
-    The pending loads' per-load totals are written once as this step's
-    increment; running totals, history and the new stored totals come from it.
+    The pending loads' totals are written once; running totals, history and
+    the new stored totals come from them.
     """
-    store = HistoryStore(spark, root)
-    marker = store.marker()
-    last = dt.datetime.fromisoformat(marker["last_load"]) if marker.get("last_load") else None
-    step = int(marker.get("step") or 0) + 1
+    step = Step(spark, root)
     keys = ["product_id", "category"]
-    per_load = _pending(staging, last, through).groupBy(*keys, F.col("loaded_at").alias("load")).agg(
-        F.sum(cents("price")).cast(SUM_TYPE).alias("p_sum"),
-        F.count(cents("price")).alias("p_n"),
-        F.sum("discount_percentage").alias("d_sum"),
-        F.count("discount_percentage").alias("d_n"),
+    measures = [c for c in PRODUCT_SUMS.names if c not in keys]
+    batch = _pending(staging, _last_load(step), through)
+    per_load = step.aside(
+        batch.groupBy(*keys, F.col("loaded_at").alias("load")).agg(
+            F.sum(cents("price")).cast(SUM_TYPE).alias("p_sum"),
+            F.count(cents("price")).alias("p_n"),
+            F.sum("discount_percentage").alias("d_sum"),
+            F.count("discount_percentage").alias("d_n"),
+        ),
+        "load_totals",
     )
-    per_load = store.write(per_load, step, "increment")
     newest = per_load.agg(F.max("load")).first()[0]
     if newest is None:
-        return store.read(marker, "history")
-    sums = store.read(marker, "sums")
+        return step.before("history", PRODUCT_HISTORY)
+    touched = step.touched(per_load, "product_id")
+    sums = step.before("sums", PRODUCT_SUMS, touched)
     running = Window.partitionBy(*keys).orderBy("load").rowsBetween(Window.unboundedPreceding, 0)
-    measures = ["p_sum", "p_n", "d_sum", "d_n"]
-    if sums is not None:
-        per_load = per_load.join(sums.select(*keys, *[F.col(m).alias(f"base_{m}") for m in measures]), keys, "left")
 
     def total(m: str) -> Column:
         # A load whose discounts are all NULL has a NULL sum; it adds nothing.
-        run = F.coalesce(F.sum(F.coalesce(F.col(m), F.lit(0))).over(running), F.lit(0))
-        return run + F.coalesce(F.col(f"base_{m}"), F.lit(0)) if sums is not None else run
-
-    cum = per_load.select(*keys, "load", *[total(m).alias(m) for m in measures])
-    values = _product_values(cum)
-    history = store.write(
-        _fold(store.read(marker, "history"), values, keys, ["avg_price", "avg_discount_pct"]), step, "history"
-    )
-    latest = cum.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("load"))))
-    new_sums = latest.where("_rn = 1").select(*keys, *measures)
-    if sums is not None:
-        renamed = new_sums.select(*keys, *[F.col(m).alias(f"_new_{m}") for m in measures])
-        new_sums = sums.join(renamed, keys, "full_outer").select(
-            *keys, *[F.coalesce(F.col(f"_new_{m}"), F.col(m)).alias(m) for m in measures]
-        )
-    store.write(new_sums, step, "sums")
-    store.commit(
-        {
-            "step": step,
-            "last_load": newest.isoformat(),
-            "history": store.step_path(step, "history"),
-            "sums": store.step_path(step, "sums"),
-        }
-    )
-    return history
+        return (F.coalesce(F.sum(m).over(running), F.lit(0)) + F.coalesce(f"_stored.{m}", F.lit(0))).cast(PRODUCT_SUMS[m].dataType)
+
+    stored = sums.select(*keys, F.struct(*measures).alias("_stored"))
+    totals = per_load.join(stored, keys, "left").select(*keys, "load", *[total(m).alias(m) for m in measures])
+    history = _fold(step.before("history", PRODUCT_HISTORY, touched), _product_values(totals), keys, ["avg_price", "avg_discount_pct"])
+    step.replace_buckets("history", history, "product_id", touched)
+    latest = totals.groupBy(*keys).agg(F.max_by(F.struct(*measures), "load").alias("_new"))
+    merged = sums.select(*keys, F.struct(*measures).alias("_stored")).join(latest, keys, "full_outer")
+    step.replace_buckets("sums", merged.select(*keys, F.coalesce("_new", "_stored").alias("_sums")).select(*keys, "_sums.*"), "product_id", touched)
+    step.finish(last_load=newest.isoformat())
+    return step.after("history")
 
 
 def product_history_view(history: DataFrame) -> DataFrame:
