@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tillroll.plans.ingest import land_raw
 from tillroll.runtime import run_folder
-from tillroll.sources.landing import lines_from_files
+from tillroll.sources.landing import land_lines, lines_from_files, text_to_lines
 from tillroll.sources.sinks import Warehouse
 from tillroll.sources.tables import load_rate_seed
 
@@ -51,3 +54,31 @@ def test_rate_seed_has_declared_types(spark):
         ("EUR", 0.96, dt.date(2025, 1, 1)),
         ("GBP", 0.75, dt.date(2024, 12, 1)),
     ]
+
+
+def test_files_read_in_pieces_give_the_same_rows(spark, tmp_path):
+    header = "User ID,Product_ID,Purchase Date,Category,Price (Rs.),Discount,Final_Price(Rs.),Payment Method"
+    turned = "Product_ID,User ID,Purchase Date,Category,Price (Rs.),Discount,Final_Price(Rs.),Payment Method"
+    texts = {
+        "a/long.csv": "\n".join([header, *(f"u{i},P{i},01-01-2024,Books,{i}.5,0,{i}.5,UPI" for i in range(3000)), header, header]),
+        "b/turned.csv": "\r\n".join([turned, *(f"P{i},v{i},01-01-2024,\"To,ys\",{i}.5,0,{i}.5,UPI" for i in range(2000)), "", ""]),
+        "b/only_header.csv": header + "\n",
+        "b/empty.csv": "",
+        "b/readme.txt": "not a table",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, newline="")
+    whole = spark.read.text(str(tmp_path), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    expected = text_to_lines(whole.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        lines = lines_from_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "a")).rdd.getNumPartitions() > 5
+        found = land_lines(lines, F.current_timestamp()).rows.drop("LOADED_AT").collect()
+        assert lines.where("line_no = 1").count() == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    same = land_lines(expected, F.current_timestamp()).rows.drop("LOADED_AT").collect()
+    assert len(found) == 5003 and Counter(map(tuple, found)) == Counter(map(tuple, same))
