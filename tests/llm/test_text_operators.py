@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from hashlib import sha256
 
 import pytest
 
-from tillroll.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, repeats, resampling, secret_scan, toxicity
+from tillroll.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, queries, repeats, resampling, secret_scan, toxicity
 from tillroll.llm.components import connected_components
 
 RNG = random.Random(5)
@@ -138,13 +140,33 @@ def test_fingerprints_recover_the_difference(spark):
 
 
 def test_unbroken_texts_keep_most_digests_when_edited(spark):
-    unbroken = " ".join(RNG.choice(WORDS) + RNG.choice(WORDS) for _ in range(400))
-    signs = "".join(chr(RNG.randrange(0x4E00, 0x9000)) for _ in range(4000))
-    rows = [(t, "new start " + t[: len(t) * 3 // 4]) for t in (unbroken, signs)] + [(unbroken, signs)]
-    frame = spark.createDataFrame(rows, "a string, b string")
-    found = frame.select(*(fingerprints.paragraph_digests(frame[c]).alias(c) for c in "ab")).collect()
-    alike = [len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b)) for r in found]
-    assert min(alike[:2]) > 0.5 and alike[2] == 0
+    rows = []
+    for seed in range(60):
+        rng = random.Random(seed)
+        unbroken = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(400))
+        signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(4000))
+        rows += [(t, "new start " + t[: len(t) * 3 // 4], 0.5) for t in (unbroken, signs)] + [(unbroken, signs, 0.0)]
+    rows.append(("word " * 4000, "word " * 3000, 0.3))
+    frame = spark.createDataFrame(rows, "a string, b string, least double")
+    found = frame.select(*(fingerprints.paragraph_digests(frame[c]).alias(c) for c in "ab"), "least").collect()
+    for r in found:
+        alike = len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b))
+        assert alike > r.least or r.least == alike == 0
+
+
+def test_edited_text_and_next_document(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [None, "", "é😀x", *(" ".join(rng.choices(WORDS, k=rng.randrange(200))) for _ in range(40))]
+    ids = rng.sample(range(-50, 1000), len(texts))
+    rows = sorted(zip(ids, texts, strict=True))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    for (i, text), (j, following) in zip(rows, [*rows[1:], rows[0]], strict=True):
+        text, following = text or "", following or ""
+        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+        assert found[i].n_chars == len(text) and found[i].edited_sha256 == sha256(edited.encode()).hexdigest()
+        assert 0 <= found[i].near_edited <= 1 and (found[i].near_next == 1 or found[i].fingerprint != found[j].fingerprint)
 
 
 def test_schedule_stays_within_one_block():
@@ -156,6 +178,19 @@ def test_schedule_stays_within_one_block():
     assert placed == parts
 
 
+def test_given_shares_are_met_and_the_rest_divided():
+    lengths = {"a": 100, "b": 100, "c": 400}
+    assert mixing.target_shares(lengths, {"a": 0.9, "gone": 0.5}, 0.5) == pytest.approx({"a": 0.9, "b": 0.1 / 3, "c": 0.2 / 3})
+    assert mixing.target_shares(lengths, {}, 1) == pytest.approx({"a": 1 / 6, "b": 1 / 6, "c": 4 / 6})
+
+
+def test_a_given_share_holds_from_the_start(spark):
+    docs = spark.createDataFrame([(i, "abc"[i % 3], "x" * 100) for i in range(3000)], "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(docs, weights={"a": 0.9}, block_chars=100)
+    first = mixed.orderBy("slot", "place").limit(500).collect()
+    assert abs(sum(r.source == "a" for r in first) - 450) <= 5
+
+
 def test_every_document_is_mixed_once(docs):
     rows = mixing.mix_sources(docs, block_chars=500, part_chars=3000, period=50).select("doc_id", "slot").collect()
     assert sorted(r.doc_id for r in rows) == sorted([*range(len(TEXTS)), len(TEXTS) - 1])
@@ -242,3 +277,18 @@ def test_main_text_of_an_unseen_layout(spark):
 def test_scripts_end_at_their_end_tag_only():
     page = "<p>One</p><script>for(i=0;i<n;i++)s+=i</script><p>Two</p><STYLE>a<b{}<!-- </STYLE ><p>Three</p><script>if(a<b)"
     assert [b.text for b in main_text.blocks(page)] == ["One", "Two", "Three"]
+
+
+def test_stray_quotes_and_unclosed_tags_lose_no_text():
+    page = "<p title=Bob's>First part.</p><p>It's the second.</p><p class=\"x\"\">Third part.</p><p a='>'>Fourth.</p><p"
+    assert [b.text for b in main_text.blocks(page)] == ["First part.", "It's the second.", "Third part.", "Fourth."]
+    start = time.process_time()
+    for broken in ("<div>x", "<h2>x<p>y", "<p", "<p a=\"", "</p><h2>x", "<!-- x", "<p title='"):
+        main_text.blocks(broken * 30_000)
+    assert time.process_time() - start < 10
+
+
+def test_texts_that_are_not_utf8(spark):
+    docs = spark.sql("select id as doc_id, cast(concat(unhex('FF'), cast(repeat('<p>Some words stand here.', 5) as binary)) as string) as text from range(3)")
+    assert main_text.extract_main_text(docs, "text", keep=["doc_id"]).count() == 3
+    assert sorted(r.n_words > 0 for r in repeats.remove_repeats(docs).collect()) == [False, True, True]

@@ -29,6 +29,10 @@ CHECK = (1 << CHECK_BITS) - 1
 TABLES = 3
 #: Cells per table of the stored sketch.
 SIZE = 16
+#: With more filled cells than this, a difference of stored sketches has too many digests to be peeled.
+FULL = 40
+#: So many sketches are tried for a pair of versions; that all get stuck has a chance of less than 1 in 10^100.
+TRIES = 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,34 +44,47 @@ def check_of(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(CHECK))
 
 
-def joined_by_content(parts: Column, context: int, about: int) -> Column:
-    """Join strings up to each place where the hash of the last ``context`` ones meets a condition: ``about`` (a power of two) at a time."""
+def joined_by_content(parts: Column, reach: int) -> Column:
+    """Join strings to pieces that end where their content says so, about ``2 * reach`` strings each.
+
+    A piece ends at a string if the hash of it and the two before is the
+    smallest among ``reach`` neighbours on either side. So an edit moves only
+    the ends near it, and few pieces are much longer or shorter than others.
+    Where equal strings follow each other, a piece ends after ``8 * reach``.
+    """
     size = F.size(parts)
+    hashes = F.transform(parts, lambda _, i: F.xxhash64(F.slice(parts, F.greatest(i - 1, F.lit(1)), 3)))
 
-    def ends_here(i: Column) -> Column:
-        last = F.get(parts, i - 1) if context == 1 else F.slice(parts, i - (context - 1), context)
-        return (i == size) | (F.xxhash64(last).bitwiseAND(F.lit(about - 1)) == 0)
+    def is_smallest(h: Column, i: Column, all_hashes: Column) -> Column:
+        start = F.greatest(i - (reach - 1), F.lit(1))
+        return let(F.slice(all_hashes, start, 2 * reach + 1), lambda near: F.array_position(near, F.array_min(near)) == i + 2 - start)
 
-    return let(
-        F.filter(F.sequence(F.lit(context), size), ends_here),
-        lambda ends: F.transform(
-            ends, lambda end, i: let(F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda start: F.array_join(F.slice(parts, start + 1, end - start), ""))
-        ),
-    )
+    def starts(all_hashes: Column) -> Column:
+        ends = F.transform(all_hashes, lambda h, i: F.when((i + 1 < size) & is_smallest(h, i, all_hashes), i + 1))
+        return F.concat(F.array(F.lit(0)), F.filter(ends, lambda e: e.isNotNull()))
+
+    def bounded(first: Column) -> Column:
+        every = F.transform(first, lambda s, i: F.sequence(s, F.coalesce(F.get(first, i + 1), size) - 1, F.lit(8 * reach)))
+        return F.flatten(every)
+
+    def pieces(first: Column) -> Column:
+        return F.transform(first, lambda s, i: F.array_join(F.slice(parts, s + 1, F.coalesce(F.get(first, i + 1), size) - s), ""))
+
+    return let(hashes, lambda h: let(starts(h), lambda s: let(bounded(s), pieces)))
 
 
 def cut_by_content(piece: Column) -> Column:
-    """Cut a piece after words that their hashes choose, so that unchanged parts are cut alike.
+    """Cut a piece after words that the content chooses, so that unchanged parts are cut alike.
 
     Where no white space parts the words, sequences of characters take their place.
     """
-    words = F.split(piece, r"(?<=\s)")
+    words = F.split(piece, r"(?<=\s)(?=.)")
 
     def cut_word(word: Column) -> Column:
-        return F.when(F.length(word) > LONG_WORD, let(F.split(word, ""), lambda c: joined_by_content(c, 4, 8))).otherwise(F.array(word))
+        return F.when(F.length(word) > LONG_WORD, let(F.split(word, "(?<=.)(?=.)"), lambda c: joined_by_content(c, 4))).otherwise(F.array(word))
 
     parts = F.when(piece.rlike(rf"\S{{{LONG_WORD}}}"), F.flatten(F.transform(words, cut_word))).otherwise(words)
-    return let(parts, lambda p: joined_by_content(p, 1, 16))
+    return let(parts, lambda p: joined_by_content(p, 6))
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -87,15 +104,15 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.flatten(short), digest))
 
 
-def entries(digests: Column, sign: Column | int, size: Column | int) -> Column:
-    """What the digests add to a sketch of ``size`` cells per table: (cell, n, digest)."""
+def entries(digests: Column, sign: Column | int, size: Column | int, seed: Column | int = 0) -> Column:
+    """What the digests add to a sketch of ``size`` cells per table: (cell, n, digest). ``seed`` picks the cells."""
     size, sign = F.lit(size), F.lit(sign)
 
     def of(digest: Column) -> Column:
         return F.array(
             *[
                 F.struct(
-                    (F.xxhash64(digest, F.lit(t)).bitwiseAND(size - 1) * TABLES + t).cast("long").alias("cell"),
+                    (F.xxhash64(digest, F.lit(seed) * TABLES + t).bitwiseAND(size - 1) * TABLES + t).cast("long").alias("cell"),
                     sign.cast("int").alias("n"),
                     digest.alias("digest"),
                 )
@@ -128,7 +145,7 @@ def cells(added: Column) -> Column:
     return let(F.sort_array(added), lambda s: let(first_of_cell(s), lambda starts: sum_up(s, starts)))
 
 
-def peel(difference: Column, size: Column | int) -> Column:
+def peel(difference: Column, size: Column | int, seed: Column | int = 0) -> Column:
     """Recover the digests of a subtracted sketch: (cells left over, found (n, digest)).
 
     Every round removes all digests that lie alone in a cell; ``n`` is 1 for
@@ -140,7 +157,7 @@ def peel(difference: Column, size: Column | int) -> Column:
         return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
 
     def removal(found: Column) -> Column:
-        return F.flatten(F.transform(found, lambda f: entries(F.array(f["digest"]), -f["n"], size)))
+        return F.flatten(F.transform(found, lambda f: entries(F.array(f["digest"]), -f["n"], size, seed)))
 
     def one_round(state: Column, _: Column) -> Column:
         def remove(found: Column) -> Column:
@@ -171,24 +188,25 @@ def subtract(first: Column, second: Column) -> Column:
 def recover_difference(first: Column, second: Column, first_sketch: Column, second_sketch: Column) -> Column:
     """The digests in which two versions differ, as (n, digest).
 
-    Peels the difference of the stored sketches, and takes sketches four times
-    as large whenever peeling gets stuck. Sketches with several cells for each
-    digest of both versions always end it but for about one pair in a million;
-    then null.
+    Peels the difference of the stored sketches, unless so many cells are
+    filled that they can't hold single digests. If that recovers not all, a
+    sketch with several cells for each digest of both versions is peeled, and
+    as often as that gets stuck, which one pair in a million does, another one
+    with other cells.
     """
-    most = F.greatest(F.lit(4 * SIZE), 16 * (F.size(first) + F.size(second)))
-    tries = F.sequence(F.lit(1), F.ceil(F.log(4.0, most / SIZE)).cast("int"))
+    several = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.lit(SIZE), 4 * (F.size(first) + F.size(second)))))).cast("long")
 
-    def found_in(difference: Column, size: Column | int) -> Column:
-        return let(peel(difference, size), lambda p: F.when(F.size(p["left"]) == 0, p["found"]))
+    def found_in(difference: Column, size: Column | int, seed: Column | int) -> Column:
+        return let(peel(difference, size, seed), lambda p: F.when(F.size(p["left"]) == 0, p["found"]))
 
-    def attempt(found: Column, k: Column) -> Column:
+    def attempt(found: Column, seed: Column) -> Column:
         def at(size: Column) -> Column:
-            return found_in(cells(F.concat(entries(first, 1, size), entries(second, -1, size))), size)
+            return let(cells(F.concat(entries(first, 1, size, seed), entries(second, -1, size, seed))), lambda d: found_in(d, size, seed))
 
-        return F.when(found.isNotNull(), found).otherwise(let((SIZE * F.pow(F.lit(4.0), k)).cast("long"), at))
+        return F.when(found.isNotNull(), found).otherwise(let(several, at))
 
-    return F.aggregate(tries, found_in(subtract(first_sketch, second_sketch), SIZE), attempt)
+    stored = let(subtract(first_sketch, second_sketch), lambda d: F.when(F.size(d) <= FULL, found_in(d, SIZE, 0)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), stored, attempt)
 
 
 def likeness(first: Column, second: Column, first_sketch: Column, second_sketch: Column) -> Column:
@@ -197,7 +215,7 @@ def likeness(first: Column, second: Column, first_sketch: Column, second_sketch:
     Two versions without paragraphs are alike (1).
     """
     both = F.size(first) + F.size(second)
-    differing = F.coalesce(F.size(recover_difference(first, second, first_sketch, second_sketch)), both)
+    differing = F.size(recover_difference(first, second, first_sketch, second_sketch))
     return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing)).cast("double")
 
 

@@ -80,7 +80,7 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
-        with_letters = [i for i, t in enumerate(texts) if t and any(c.isalpha() for c in t.decode())]
+        with_letters = [i for i, t in enumerate(texts) if t and any(c.isalpha() for c in t.decode("utf-8", "replace"))]
         for start in range(0, len(with_letters), 1024):
             part = np.array(with_letters[start : start + 1024])
             rows = np.stack([features(texts[i]) for i in part])

@@ -9,6 +9,7 @@ blocks belong together, then labels the blocks of a page as main text or not.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
@@ -34,9 +35,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th"}
 #: Elements that confine the siblings above.
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "aside", "nav", "header", "footer", "form", "body"}
+#: A comment, or a tag with its attributes. A quote opens a value only right after ``=``; elsewhere the next ``>`` ends the tag.
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[!?][^>]*+>""", re.DOTALL
 )
+#: Where a page ends within a tag.
+CUT_SHORT = re.compile(r"<[a-zA-Z/!?]")
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
@@ -49,9 +53,11 @@ class Block:
 
 @dataclass
 class _Element:
+    """An open element; features and label take in those of the elements around it."""
+
     tag: str
-    features: tuple[str, ...]
-    main: bool | None
+    features: dict[str, None]
+    main: bool
 
 
 @dataclass
@@ -59,49 +65,58 @@ class _Page:
     """The blocks found so far, the open elements and the text since the last block ended."""
 
     blocks: list[Block] = field(default_factory=list)
-    open: list[_Element] = field(default_factory=list)
+    open: list[_Element] = field(default_factory=lambda: [_Element("", {}, False)])
+    count: Counter[str] = field(default_factory=Counter)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(map(unescape, self.parts)).split())
         if text:
-            around = dict.fromkeys(f for element in self.open for f in element.features)
             size = min(4, len(text).bit_length() // 2)
             shares = [f"size {size}", f"linked {round(2 * min(1.0, self.linked / len(text)))}", f"ends {text[-1] in '.!?:;”»'}"]
-            self.blocks.append(Block(text, [*around, *shares], next((e.main for e in reversed(self.open) if e.main is not None), False)))
+            self.blocks.append(Block(text, [*self.open[-1].features, *shares], self.open[-1].main))
         self.parts, self.linked = [], 0
 
+    def close_from(self, i: int) -> None:
+        self.count.subtract(element.tag for element in self.open[i:])
+        del self.open[i:]
+
     def start(self, tag: str, attributes: str) -> None:
         group = SIBLINGS.get(tag, "").split()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag in group:
-                del self.open[i:]
-                break
-            if self.open[i].tag in SCOPES:
-                break
+        if any(self.count[t] for t in group):
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i].tag in group:
+                    self.close_from(i)
+                    break
+                if self.open[i].tag in SCOPES:
+                    break
         if tag not in VOID:
             names = (n for _, value in NAMED.findall(attributes) for n in re.findall(r"[a-z]+", value.lower()))
-            features = (f"in {tag}", *(f"named {n}" for n in names))
-            main = True if "data-main" in attributes else False if "data-other" in attributes else None
+            around = self.open[-1]
+            new = [f for f in (f"in {tag}", *(f"named {n}" for n in names)) if f not in around.features]
+            features = around.features | dict.fromkeys(new) if new else around.features
+            main = True if "data-main" in attributes else False if "data-other" in attributes else around.main
             self.open.append(_Element(tag, features, main))
+            self.count[tag] += 1
 
     def end(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
+        if self.count[tag]:
+            self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; white space within a block is one space."""
     page, place, links, silent = _Page(), 0, 0, ""
-    while match := TAG.search(html, place):
+    last = html.rfind(">") + 1  # no tag ends after it
+    while match := TAG.search(html, place, last):
         if not silent and match.start() > place:
             part = html[place : match.start()]
             page.parts.append(part)
             page.linked += len(part) if links else 0
         place = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith(">"):
+            place = len(html)
         tag = (match[2] or "").lower()
         if not tag:
             continue
@@ -122,7 +137,8 @@ def blocks(html: str) -> list[Block]:
             links = 0
             page.end(tag) if closing else page.start(tag, match[3])
     if not silent:
-        page.parts.append(html[place:])
+        cut = CUT_SHORT.search(html, place)
+        page.parts.append(html[place : cut.start() if cut else len(html)])
     page.end_block()
     return page.blocks
 
@@ -190,7 +206,7 @@ def main_text(html: str, model: BlockModel) -> str:
 
 
 def _extractor(model: BlockModel) -> TextFunction:
-    return lambda pages: [[main_text((p or b"").decode(), model) for p in pages]]
+    return lambda pages: [[main_text((p or b"").decode("utf-8", "replace"), model) for p in pages]]
 
 
 def extract_main_text(
@@ -199,7 +215,9 @@ def extract_main_text(
     """Add ``text``, the main text of each page: its blocks in order, one to a line.
 
     Character references are decoded. Null and empty pages, and pages without
-    main text, give an empty text. An input column named ``text`` is replaced.
+    main text, give an empty text. An empty table gives an empty result, and
+    repeated rows stay. Bytes that are not UTF-8 become replacement characters.
+    An input column named ``text`` is replaced.
     """
     fitted = model or fit()
     return map_texts(pages, html, lambda: _extractor(fitted), [T.StructField("text", T.StringType())], keep)

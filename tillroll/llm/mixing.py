@@ -55,6 +55,14 @@ def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     return slots
 
 
+def target_shares(lengths: dict[str, int], weights: dict[str, float], smoothing: float) -> dict[str, float]:
+    """Each source's share: as given, or its part of what the given shares leave over."""
+    given = {s: weights[s] for s in lengths if s in weights}
+    others = {s: max(1, n) ** smoothing for s, n in lengths.items() if s not in given}
+    left = max(0.0, 1.0 - sum(given.values()))
+    return given | {s: left * size / sum(others.values()) for s, size in others.items()}
+
+
 def mix_sources(
     docs: DataFrame,
     weights: dict[str, float] | None = None,
@@ -70,9 +78,10 @@ def mix_sources(
 ) -> DataFrame:
     """Add ``slot`` and ``place``: reading by (slot, place) gives the mixed order.
 
-    ``weights`` maps sources to target shares of the text; sources it leaves
-    out, and all sources if it is None, get the share of their text length to
-    the power ``smoothing``, which lifts small sources. Within a source,
+    ``weights`` maps sources to target shares of the text. Sources it leaves
+    out, all of them if it is None, divide what the given shares leave by their
+    text length to the power ``smoothing``, which lifts small sources; every
+    source gets one slot of a period at least. Within a source,
     documents come in a pseudo-random order fixed by ``seed``. Every document
     is placed once: where a source has run out, its slots stay empty and the
     others keep their proportions.
@@ -94,11 +103,10 @@ def mix_sources(
     parts = 1 + (rows.agg(F.sum("_chars").alias("chars")).first()["chars"] or 0) // part_chars
     rows = rows.withColumn("_part", F.pmod(F.shiftrightunsigned("_order", 1), F.lit(parts)))
     sums = written(rows.groupBy("_source", "_part").agg(F.sum("_chars").alias("_chars")), "source_parts")
-    totals = {r["_source"]: r["chars"] for r in sums.groupBy("_source").agg(F.sum("_chars").alias("chars")).collect()}
+    totals = {r["_source"]: r["chars"] for r in sums.groupBy("_source").agg(F.sum("_chars").alias("chars")).take(period + 1)}
     if len(totals) > period:
-        raise ValueError(f"{len(totals)} sources need a period of at least as many slots")
-    share = sum(max(1, c) ** smoothing for c in totals.values())
-    target = {s: (weights or {}).get(s, max(1, c) ** smoothing / share) for s, c in totals.items()}
+        raise ValueError(f"more than {period} sources need a period of at least as many slots")
+    target = target_shares(totals, weights or {}, smoothing)
     slots = spark.createDataFrame(
         [(s, k, n, slot) for n_of in [whole_parts(target, period)] for s, k, slot in one_period(n_of) for n in [n_of[s]]]
         if totals

@@ -63,7 +63,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = fingerprints.with_followers(docs).select(
         "doc_id",
         text.alias("text"),
-        F.concat(F.left(text, n - F.floor(n / 4)), F.coalesce("head", F.lit(""))).alias("edited"),
+        F.concat(F.left(text, n - F.floor(n / 4)), F.left(F.coalesce("head", F.lit("")), F.floor(n / 4))).alias("edited"),
         "next_digests",
     )
     digests = versions.withColumn("digests", fingerprints.paragraph_digests(F.col("text"))).withColumn(

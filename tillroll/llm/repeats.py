@@ -108,7 +108,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     is the one with the smallest document id, and in a document the first.
     Documents without an id repeat those that have one, but not each other. Rows
     with the same id are versions of one document and do not repeat each other.
-    Null and empty texts repeat nothing.
+    Null and empty texts repeat nothing. Bytes that are not UTF-8 become
+    replacement characters.
     """
     unit = T.StructType(
         [
@@ -120,7 +121,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ]
     )
     # Rows that share an id, or have none, are told apart by their texts.
-    source = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text")).withColumn("version", F.xxhash64("text"))
+    source = docs.select(column(doc_id).cast("long").alias("id"), F.make_valid_utf8(column(text)).alias("text")).withColumn("version", F.xxhash64("text"))
     cut = map_texts(source, "text", lambda: _cutter(least_words), [T.StructField("units", T.ArrayType(unit))], ["id", "version"])
     cut = written(cut, "units")
     all_units = cut.select("id", "version", F.inline("units"))
