@@ -62,6 +62,33 @@ def test_near_copies_equal_all_pairs(docs):
     assert {(r[0], r[1], r[2], r[3]) for r in rows} == {(i, len(sets[i]), g, g == i) for i, g in enumerate(group)}
 
 
+def plain_components(sets: list[set]) -> list[int]:
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a + 1, len(sets)):
+            if group[a] != group[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("block_sets", [512, 40])
+def test_large_group_around_the_threshold(spark, monkeypatch, block_sets):
+    # Copies of one text with so many edits that most are linked to some of the others only.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
+    rng = random.Random(11)
+    base = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(150)]
+    texts = []
+    for _ in range(300):
+        words = list(base)
+        for _ in range(rng.randrange(2, 9)):
+            words[rng.randrange(150)] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(words[: rng.choice([150, 150, 120])]))
+    found = near_duplicates.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    expected = plain_components([shingle_set(t) for t in texts])
+    assert 10 < len(set(expected)) < 290
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(expected))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(connected_components(edges).collect())

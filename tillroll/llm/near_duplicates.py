@@ -9,8 +9,11 @@ full shingle sets.
 
 Documents with equal sets count as one from the start. Within a band's bucket,
 members are first compared with one of them only; a large group of copies so
-needs as many comparisons as it has members. Pairs that these links leave in
-different groups are compared in full at the end, so that no link is lost.
+needs as many comparisons as it has members. Where these links leave a bucket
+in several groups, all its sets are compared at the end, so that no link is
+lost: a table of which set has which shingle, times itself, counts what any two
+sets have in common. No pair is written out unless it is a link, and large
+buckets are dealt in blocks to many tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BATCH = 32
 MISS = 1e-6
+#: A block of a bucket has about so many sets, or shingles if the sets are large.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
+#: So many shingles are counted at a time.
+COLUMNS = 4096
 _random = np.random.default_rng(20240517)
 FACTORS, SHIFTS, PLACES, BAND_FACTORS = (
     _random.integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (HASHES, HASHES, SHINGLE, ROWS)
@@ -69,12 +76,12 @@ def signature(values: np.ndarray) -> np.ndarray:
 
 def _describer() -> TextFunction:
     def describe(texts: list[bytes | None]) -> tuple[list, ...]:
-        counts, digests, signatures, bands, bits = [], [], [], [], []
+        counts, digests, signatures, bands = [], [], [], []
         for text in texts:
             values = shingles(text)
             counts.append(len(values))
             if not len(values):
-                for column_ in (digests, signatures, bands, bits):
+                for column_ in (digests, signatures, bands):
                     column_.append(None)
                 continue
             least = signature(values)
@@ -83,8 +90,7 @@ def _describer() -> TextFunction:
             digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
             signatures.append(least.astype(np.uint16).tobytes())
             bands.append(keys.view(np.int64))
-            bits.append(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64))
-        return counts, digests, signatures, bands, bits
+        return counts, digests, signatures, bands
 
     return describe
 
@@ -153,6 +159,61 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFra
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), "links")
 
 
+def similar_pairs(sets: list[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (i < j) of sets from different groups that are similar enough."""
+    n = len(sets)
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(n), sizes)
+    values, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    owner, number = owner[shared[number]], (np.cumsum(shared) - 1)[number[shared[number]]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(number, [start, start + COLUMNS])
+        has = np.zeros((n, number[b - 1] - start + 1), np.float32)
+        has[owner[a:b], number[a:b] - start] = 1
+        common += has @ has.T
+    alike = SIMILAR[1] * common >= SIMILAR[0] * (sizes[:, None] + sizes - common)
+    return np.nonzero(np.triu(alike & (groups[:, None] != groups), 1))
+
+
+def _similar_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each block; rows (block, id, component, shingles) of a block follow one another."""
+
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        ids = np.array([r[1] for r in rows])
+        a, b = similar_pairs([r[3] for r in rows], np.array([r[2] for r in rows]))
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+
+    held: list[tuple] = []
+    for batch in batches:
+        keys, ids, components = (batch.column(i).to_pylist() for i in range(3))
+        for row in zip(keys, ids, components, (np.frombuffer(x, np.uint64) for x in batch.column(3).to_pylist()), strict=True):
+            if held and held[0][0] != row[0]:
+                yield links(held)
+                held = []
+            held.append(row)
+    if held:
+        yield links(held)
+
+
+def _links_within(split: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links between different components within the buckets (id, band, component)."""
+    sized = split.join(signatures.select("id", "n"), "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    placed = split.join(sized.groupBy("band").agg(blocks.alias("blocks")), "band")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.struct("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    wanted = mostly_among(texts, "id", split.select("id").distinct())
+    sets = map_texts(wanted, "text", lambda: lambda xs: [[shingles(x).tobytes() for x in xs]], [T.StructField("shingles", T.BinaryType())], ["id"])
+    rows = placed.select(F.xxhash64(block).alias("block"), "id", "component").join(sets, "id").select("block", "id", "component", "shingles")
+    dealt = rows.repartition("block").sortWithinPartitions("block")
+    return written(dealt.mapInArrow(_similar_in_blocks, "a long, b long"), "links")
+
+
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -168,7 +229,6 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         T.StructField("digest", T.BinaryType()),
         T.StructField("signature", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
-        T.StructField("bits", T.ArrayType(T.LongType())),
     ]
     described = written(map_texts(source, "text", _describer, made, ["id"]), "described")
     with_id = described.where("id is not null and n > 0")
@@ -201,17 +261,10 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         )
         if round_ < 2:
             pairs = placed.join(pivots, "band").where("component != pivot_component").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+            found = _links(pairs.distinct(), signatures, texts)
         else:
-            split = written(placed.join(pivots.select("band"), "band"), "split_buckets")
-            split = split.join(signatures.select("id", "n", *[F.get("bits", i).alias(f"bits{i}") for i in range(2)]), "id")
-            others = split.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "bits0", "bits1")])
-            # The last bit of each hash is the first batch: similar texts agree in most, others in half of them.
-            apart = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(2))
-            agree = apart <= HASHES - least_matches(HASHES, (1 + SIMILAR[0] / SIMILAR[1]) / 2)
-            pairs = split.join(others, "band").where("id < other_id and component != other_component")
-            pairs = pairs.where(agree & _sizes_fit("n", "other_n"))
-            pairs = pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-        found = _links(pairs.distinct(), signatures, texts)
+            split = written(placed.join(pivots.select("band"), "band").select("id", "band", "component"), "split_buckets")
+            found = _links_within(split, signatures, texts)
         if found is not None:
             known = stars and stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
             stars = connected_components(found.union(known) if known else found)
