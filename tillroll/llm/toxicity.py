@@ -37,6 +37,8 @@ ZERO = 64
 LEAST_TEXTS = 3
 #: What recurs in toxic texts only must be less likely than this if it fell on texts of either class by chance.
 CHANCE = 0.001
+#: The ordinary dictionary holds at most so many words: the most widespread ones are all it is for.
+ORDINARY_WORDS = 5000
 #: Sequences of so many words are windows, next to single words.
 SEQUENCES = (2, 3)
 
@@ -156,7 +158,7 @@ def fit_windows(toxic: list[bytes], ordinary: list[bytes], contrast: int = 20) -
     )
     ordinary_sequences = Counter(s for parts in ordinary_words for s in recurring.keys() & set(sequences(parts)))
     phrases = apart(recurring, ordinary_sequences)
-    common = [word for word, n in by_spread(in_ordinary)[:5000] if n >= max(2, len(ordinary) // 100)]
+    common = [word for word, n in by_spread(in_ordinary)[:ORDINARY_WORDS] if n >= max(2, len(ordinary) // 100)]
     return WindowModel(dictionary(common), dictionary(single + phrases), frozenset(phrases))
 
 
