@@ -131,15 +131,17 @@ def advance_build(
     run_ts: dt.datetime,
     through: dt.datetime | None = None,
     run_checks: bool = True,
+    buckets: int = 16,
 ) -> DataFrame:
     """Add the raw rows loaded since the last run, up to ``through``, to the tables under ``root``.
 
     Returns one row per table: its row counts before and after, how many keys
     are new and how many have other rows than before. A first run starts from
     empty tables. Without new loads nothing is written. The declared checks run
-    on the updated tables, and their report is stored as ``check_report``.
+    on the updated tables, and their report is stored as ``check_report``. The
+    first run fixes the number of hash buckets that the dimensions lie in.
     """
-    step = Step(spark, root)
+    step = Step(spark, root, buckets)
     pending = raw if through is None else raw.where(F.col("LOADED_AT") <= ntz(through))
     if since := step.values.get("through"):
         pending = pending.where(F.col("LOADED_AT") > ntz(dt.datetime.fromisoformat(since)))
