@@ -129,11 +129,22 @@ def cells(added: Column) -> Column:
     def sum_up(sorted_entries: Column, starts: Column) -> Column:
         def cell(start: Column, i: Column) -> Column:
             end = F.coalesce(F.get(starts, i + 1), F.size(sorted_entries))
+            first, second = F.get(sorted_entries, start), F.get(sorted_entries, start + 1)
             same = F.slice(sorted_entries, start + 1, end - start)
-            return F.struct(
-                F.get(sorted_entries, start)["cell"].alias("cell"),
-                F.aggregate(same, F.lit(0), lambda a, e: a + e["n"]).alias("n"),
-                F.aggregate(same, F.lit(0).cast("long"), lambda a, e: a.bitwiseXOR(e["digest"])).alias("digest"),
+
+            def summed(n: Column, digest: Column) -> Column:
+                return F.struct(first["cell"].alias("cell"), n.alias("n"), digest.alias("digest"))
+
+            # Most cells have one or two entries, which need no loop.
+            return (
+                F.when(end - start == 1, first)
+                .when(end - start == 2, summed(first["n"] + second["n"], first["digest"].bitwiseXOR(second["digest"])))
+                .otherwise(
+                    summed(
+                        F.aggregate(same, F.lit(0), lambda a, e: a + e["n"]),
+                        F.aggregate(same, F.lit(0).cast("long"), lambda a, e: a.bitwiseXOR(e["digest"])),
+                    )
+                )
             )
 
         return F.filter(F.transform(starts, cell), lambda c: (c["n"] != 0) | (c["digest"] != 0))
@@ -153,8 +164,13 @@ def peel(difference: Column, size: Column | int, seed: Column | int = 0) -> Colu
     """
 
     def alone(left: Column) -> Column:
-        single = F.filter(left, lambda c: (F.abs(c["n"]) == 1) & (check_of(c["digest"]) == c["digest"].bitwiseAND(F.lit(CHECK))))
-        return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
+        def of_version(n: int) -> Column:
+            single = F.filter(left, lambda c: (c["n"] == n) & (check_of(c["digest"]) == c["digest"].bitwiseAND(F.lit(CHECK))))
+            # Plain numbers are told apart by hashing; structs would be compared each with each.
+            digests = F.array_distinct(F.transform(single, lambda c: c["digest"]))
+            return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
+
+        return F.concat(of_version(1), of_version(-1))
 
     def removal(found: Column) -> Column:
         return F.flatten(F.transform(found, lambda f: entries(F.array(f["digest"]), -f["n"], size, seed)))
