@@ -93,20 +93,23 @@ def rates_by_date(dates: DataFrame, rates: DataFrame, currencies: list[str] | No
     )
 
 
-def asof_conversion(staging: DataFrame, rates: DataFrame, currency: str = REPORTING_CURRENCY) -> DataFrame:
-    """Each staging row's final price converted at the rate in force on its purchase date."""
+def with_rate_in_force(rows: DataFrame, rates: DataFrame, day: str, currency: str = REPORTING_CURRENCY) -> DataFrame:
+    """Add ``in_force``, the USD rate to ``currency`` on each row's ``day`` as (valid_from, rate); NULL before the first."""
     of_pair = rates.where((F.col("currency_from") == BASE_CURRENCY) & (F.col("currency_to") == currency))
     changes = rate_intervals(of_pair).agg(F.sort_array(F.collect_list(F.struct("valid_from", "rate")))).scalar()
-    begun = F.filter("_changes", lambda change: change["valid_from"] <= F.col("purchase_date"))
-    usd = F.col("final_price").cast(CENTS_TYPE)
-    found = staging.withColumn("_changes", changes).withColumn("_in_force", F.try_element_at(begun, F.lit(-1)))
-    rate = F.col("_in_force.rate")
-    return found.select(
+    begun = F.filter("_changes", lambda change: change["valid_from"] <= F.col(day))
+    return rows.withColumn("_changes", changes).withColumn("in_force", F.try_element_at(begun, F.lit(-1))).drop("_changes")
+
+
+def asof_conversion(staging: DataFrame, rates: DataFrame, currency: str = REPORTING_CURRENCY) -> DataFrame:
+    """Each staging row's final price converted at the rate in force on its purchase date."""
+    usd, rate = F.col("final_price").cast(CENTS_TYPE), F.col("in_force.rate")
+    return with_rate_in_force(staging, rates, "purchase_date", currency).select(
         "transaction_id",
         "purchase_date",
         F.lit(currency).alias("currency"),
         rate.alias("rate"),
-        F.col("_in_force.valid_from").alias("rate_date"),
+        F.col("in_force.valid_from").alias("rate_date"),
         usd.alias("final_price_usd"),
         convert(usd, rate).alias("final_price_converted"),
     )

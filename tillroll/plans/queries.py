@@ -421,6 +421,22 @@ def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.order_status_summary(_merged_orders(spark, tables_dir))
 
 
+def revenue_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book sales on their purchase date, and refunds and price changes on the day they happened."""
+    from tillroll.operators import ledger
+
+    return ledger.revenue_ledger(_staging(spark, tables_dir), _updates(spark, tables_dir), read_rates(spark, tables_dir))
+
+
+def certified_orders(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish an order fact that passes every check; rows that break a rule go to quarantine."""
+    from tillroll.plans.certify import publish_certified_orders
+
+    m = _models(spark, tables_dir, run_ts)
+    root = run_folder(spark, "certified_orders")
+    return publish_certified_orders(spark, m.staging, m.users, m.products, m.rates, root, run_ts)
+
+
 # --- history and privacy ---------------------------------------------------------------
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
