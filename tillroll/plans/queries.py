@@ -504,6 +504,14 @@ def gdpr_mask(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAUL
     return privacy.masked_user_report(warehouse.read("master", "master_users"), warehouse.read("master", "master_orders"))
 
 
+def gdpr_erase_sources(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write copies of the input tables without deleted users' ids; count the rows that named each of them."""
+    from tillroll.plans.erasure import SOURCES, erase_from_sources
+
+    sources = {name: read_table(spark, tables_dir, name) for name in SOURCES}
+    return erase_from_sources(spark, sources, run_folder(spark, "gdpr_erase_sources"), run_ts)
+
+
 def orders_without_deleted_users(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     from tillroll.operators import privacy
 
