@@ -181,6 +181,13 @@ def test_unbroken_texts_keep_most_digests_when_edited(spark):
         assert alike > r.least or r.least == alike == 0
 
 
+def test_digests_are_carried_to_the_document_before(spark):
+    texts = {1: "one line\nand two", 5: "three lines\nand four\nand five", 9: None}
+    found = {r.doc_id: r for r in fingerprints.with_followers(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: len(r.digests) for i, r in found.items()} == {1: 2, 5: 3, 9: 0}
+    assert all(found[i].next_digests == found[j].digests for i, j in [(1, 5), (5, 9), (9, 1)])
+
+
 def test_edited_text_and_next_document(spark, tmp_path):
     rng = random.Random(9)
     texts = [None, "", "é😀x", *(" ".join(rng.choices(WORDS, k=rng.randrange(200))) for _ in range(40))]

@@ -40,6 +40,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def until(done: Callable[[Column], Column], times: int, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``step`` to a state and the numbers from 1 to ``times`` in turn; it leaves a state that is ``done`` as it is.
+
+    A loop copies its state at every turn. As most states are done after the
+    first, the other turns are a loop of their own, which those don't enter.
+    """
+    turns = F.array(F.array(F.lit(1)), F.sequence(F.lit(2), F.lit(times)))
+    return F.aggregate(turns, start, lambda state, some: F.when(done(state), state).otherwise(F.aggregate(some, state, step)))
+
+
 def check_of(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(CHECK))
 
@@ -57,7 +67,9 @@ def joined_by_content(parts: Column, reach: int) -> Column:
 
     def is_smallest(h: Column, i: Column, all_hashes: Column) -> Column:
         start = F.greatest(i - (reach - 1), F.lit(1))
-        return let(F.slice(all_hashes, start, 2 * reach + 1), lambda near: F.array_position(near, F.array_min(near)) == i + 2 - start)
+        # Two comparisons rule out most places before the neighbourhood is copied.
+        lowest = F.coalesce(F.get(all_hashes, i - 1) > h, F.lit(True)) & F.coalesce(F.get(all_hashes, i + 1) >= h, F.lit(True))
+        return lowest & let(F.slice(all_hashes, start, 2 * reach + 1), lambda near: F.array_position(near, F.array_min(near)) == i + 2 - start)
 
     def starts(all_hashes: Column) -> Column:
         ends = F.transform(all_hashes, lambda h, i: F.when((i + 1 < size) & is_smallest(h, i, all_hashes), i + 1))
@@ -160,9 +172,20 @@ def peel(difference: Column, size: Column | int, seed: Column | int = 0) -> Colu
     """Recover the digests of a subtracted sketch: (cells left over, found (n, digest)).
 
     Every round removes all digests that lie alone in a cell; ``n`` is 1 for
-    those of the first version and -1 for those of the second.
+    those of the first version and -1 for those of the second. Each digest lies
+    in one cell of the first table. So when the digests found add up to the
+    cells of that table, in number and exclusive-or, nothing is left over.
     """
 
+    def total(counted: Column) -> Column:
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"))
+        return F.aggregate(
+            counted, start, lambda a, e: F.struct((a["n"] + e["n"]).alias("n"), a["digest"].bitwiseXOR(e["digest"]).alias("digest"))
+        )
+
+    def are_all(found: Column, left: Column) -> Column:
+        return total(found) == total(F.filter(left, lambda c: c["cell"] % TABLES == 0))
+
     def alone(left: Column) -> Column:
         def of_version(n: int) -> Column:
             single = F.filter(left, lambda c: (c["n"] == n) & (check_of(c["digest"]) == c["digest"].bitwiseAND(F.lit(CHECK))))
@@ -179,7 +202,9 @@ def peel(difference: Column, size: Column | int, seed: Column | int = 0) -> Colu
         def remove(found: Column) -> Column:
             return F.when(F.size(found) == 0, state).otherwise(
                 F.struct(
-                    cells(F.concat(state["left"], removal(found))).alias("left"),
+                    F.when(are_all(found, state["left"]), F.slice(state["left"], 1, 0))
+                    .otherwise(cells(F.concat(state["left"], removal(found))))
+                    .alias("left"),
                     F.concat(state["found"], found).alias("found"),
                 )
             )
@@ -187,7 +212,8 @@ def peel(difference: Column, size: Column | int, seed: Column | int = 0) -> Colu
         return F.when(F.size(state["left"]) == 0, state).otherwise(let(alone(state["left"]), remove))
 
     start = F.struct(difference.alias("left"), F.array().cast("array<struct<n:int,digest:bigint>>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, one_round)
+
+    return until(lambda state: F.size(state["left"]) == 0, 40, start, one_round)
 
 
 def sketch(digests: Column) -> Column:
@@ -222,7 +248,7 @@ def recover_difference(first: Column, second: Column, first_sketch: Column, seco
         return F.when(found.isNotNull(), found).otherwise(let(several, at))
 
     stored = let(subtract(first_sketch, second_sketch), lambda d: F.when(F.size(d) <= FULL, found_in(d, SIZE, 0)))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), stored, attempt)
+    return until(lambda found: found.isNotNull(), TRIES, stored, attempt)
 
 
 def likeness(first: Column, second: Column, first_sketch: Column, second_sketch: Column) -> Column:
@@ -241,9 +267,14 @@ def fingerprint(text: Column, stored: Column) -> Column:
     return F.concat_ws(" ", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(as_text, " "))
 
 
+#: The columns that :func:`with_followers` adds.
+MADE = ["digests", "head", "next_digests"]
+
+
 def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``head`` and ``next_digests`` from the next document by ascending id.
+    """Add ``digests``, and ``head`` and ``next_digests`` from the next document by ascending id.
 
+    ``digests`` holds the paragraph digests of the document itself.
     ``head`` holds the first quarter as many characters of the next text as
     this text has (or all of it), ``next_digests`` its paragraph digests; after
     the last document comes the first. Ids are sorted within ranges, and the
@@ -264,6 +295,8 @@ def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     previous = F.lag(F.struct("_id", "_chars")).over(Window.partitionBy("_range").orderBy("_id"))
     links = ids.withColumn("_previous", previous).join(F.broadcast(before), "_range")
     links = links.select(F.col("_id").alias("_next"), F.coalesce("_previous", "_before").alias("_previous"))
+    # Digests are worked out before the documents are shuffled, so once for both joins.
+    docs = docs.select(*[column(c) for c in carried(docs, None, MADE)], paragraph_digests(column(text)).alias("digests"))
     with_id = docs.where(column(doc_id).isNotNull())
     heads = (
         with_id.join(links, column(doc_id) == F.col("_next"))
@@ -271,7 +304,7 @@ def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             F.col("_previous._id").alias("_id"),
             F.struct(
                 F.left(F.coalesce(column(text), F.lit("")), F.floor(F.col("_previous._chars") / 4)).alias("head"),
-                paragraph_digests(column(text)).alias("next_digests"),
+                F.col("digests").alias("next_digests"),
             ).alias("_follower"),
         )
         .groupBy("_id")
@@ -282,5 +315,5 @@ def with_followers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     without_id = docs.where(column(doc_id).isNull())
     joined = joined.unionByName(without_id, allowMissingColumns=True)
     return joined.select(
-        *[column(c) for c in carried(docs, None, ["head", "next_digests"])], "_follower.head", "_follower.next_digests"
+        *[column(c) for c in carried(docs, None, MADE)], "digests", "_follower.head", "_follower.next_digests"
     )

@@ -64,11 +64,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         text.alias("text"),
         F.concat(F.left(text, n - F.floor(n / 4)), F.left(F.coalesce("head", F.lit("")), F.floor(n / 4))).alias("edited"),
+        "digests",
         "next_digests",
     )
-    digests = versions.withColumn("digests", fingerprints.paragraph_digests(F.col("text"))).withColumn(
-        "edited_digests", fingerprints.paragraph_digests(F.col("edited"))
-    )
+    digests = versions.withColumn("edited_digests", fingerprints.paragraph_digests(F.col("edited")))
     none = F.array().cast("array<bigint>")
     sketches = digests.withColumn("next_digests", F.coalesce("next_digests", none)).select(
         "*",
