@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.ingest import land_raw
 from tillroll.runtime import run_folder
 from tillroll.sources.landing import land_lines, lines_from_files, text_to_lines
+from tillroll.streaming.jobs import stream_landing_files
 from tillroll.sources.sinks import Warehouse
 from tillroll.sources.tables import load_rate_seed
 
@@ -82,3 +83,12 @@ def test_files_read_in_pieces_give_the_same_rows(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     same = land_lines(expected, F.current_timestamp()).rows.drop("LOADED_AT").collect()
     assert len(found) == 5003 and Counter(map(tuple, found)) == Counter(map(tuple, same))
+
+
+def test_arriving_files_are_read_by_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("header\n" + "some line\n" * 500)
+    counts = []
+    stream = stream_landing_files(spark, str(tmp_path / "in")).writeStream.trigger(availableNow=True)
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).foreachBatch(lambda rows, _: counts.append(rows.count())).start().awaitTermination()
+    assert counts == [501]
