@@ -51,6 +51,8 @@ def test_a_faulty_delivery_never_hides_a_sound_one(spark):
     )
     judged = certified.judged_orders(rows, F.lit(0.8), RUN_TS)
     assert [(r.source_transaction_id, r.product_category) for r in certified.sound_orders(judged).collect()] == [("a", "BOOKS")]
+    # Sales are chosen among staged rows, not among whole order rows.
+    assert "_order, _order#" not in certified.sound_orders(judged)._jdf.queryExecution().optimizedPlan().toString()
     broken = {r.source_transaction_id: r.broken_rules for r in certified.quarantined_orders(judged).collect()}
     assert broken == {
         "a": ["discount_percentage is from 0 to 100"],
