@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import packed
 from tillroll.operators import key_search
+from tillroll.operators.orders import attach_product_keys
 
 
 @pytest.mark.parametrize("bits", [64, 2**26])
@@ -47,3 +48,17 @@ def test_packed_keys_are_equal_only_where_texts_are(spark):
     values = [None if r.p is None else bytes(r.p) for r in rows]
     assert values[:9] == values[9:18] and len(set(values[:9])) == 9 and values[18] is None
     assert len(values[0]) == 16
+
+
+def test_order_rows_are_not_shuffled_for_their_products(spark):
+    """Products with several categories are broadcast whatever the size limit for broadcasts is."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = spark.createDataFrame([("p1", "TOYS"), ("p1", "BOOKS"), ("p2", "TOYS")], "product_id string, category string")
+        products = sales.withColumnRenamed("product_id", "source_product_id").distinct()
+        keyed = attach_product_keys(sales, products)
+        assert "SortMergeJoin" not in keyed._jdf.queryExecution().executedPlan().toString()
+        assert keyed.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -47,9 +47,12 @@ def flag_deleted_users(users: DataFrame, requests: DataFrame, run_ts: dt.datetim
 
 
 def orders_without_deleted_users(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Orders whose user is not flagged deleted (rows without a user key stay)."""
+    """Orders whose user is not flagged deleted (rows without a user key stay).
+
+    Deleted users are few, so their keys are broadcast and the fact is not shuffled.
+    """
     deleted = users.where(F.col("is_deleted")).select("user_master_id")
-    return orders.join(deleted, "user_master_id", "left_anti")
+    return orders.join(F.broadcast(deleted), "user_master_id", "left_anti")
 
 
 def erased_id(request_id: Column) -> Column:
@@ -82,7 +85,7 @@ def mask_orders(orders: DataFrame, requests: DataFrame, run_ts: dt.datetime) ->
     masks = first_requests(requests, run_ts).select(
         md5_key("source_user_id").alias("user_master_id"), md5_key(erased_id(F.col("request_id"))).alias("_key")
     )
-    joined = orders.join(masks, "user_master_id", "left")
+    joined = orders.join(F.broadcast(masks), "user_master_id", "left")
     new = {"user_master_id": F.coalesce("_key", "user_master_id")}
     return joined.select(*[new.get(c, F.col(c)).alias(c) for c in orders.columns])
 
