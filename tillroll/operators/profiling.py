@@ -30,33 +30,39 @@ STAGING_COMPARED = [
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, exact distinct values, blank and space-padded texts.
 
-    All counters of all columns come from one aggregation; distinct counts are
-    exact (Spark expands them into one shuffle keyed by column and value).
+    Distinct values are grouped as short (column, value) rows, apart from the
+    other counters, so that a task holds little for each value.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    text_cols = {f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)}
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    text_cols = {c for c, kind in types.items() if isinstance(kind, T.StringType)}
+    rows, values = [], []
     for i, c in enumerate(RAW_COLUMNS):
-        col = F.col(c)
+        col, is_text = F.col(c), c in text_cols
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"d{i}"))
-        if c in text_cols:
+        if is_text:
             aggs.append(F.count_if(F.trim(col) == "").alias(f"b{i}"))
             aggs.append(F.count_if(F.trim(col) != col).alias(f"p{i}"))
-    stats = raw.agg(*aggs)
-    rows = []
-    for i, c in enumerate(RAW_COLUMNS):
-        is_text = c in text_cols
         rows.append(
             F.struct(
+                F.lit(i).alias("column_no"),
                 F.lit(c).alias("column_name"),
                 F.col("rows").cast("long").alias("rows"),
                 F.col(f"n{i}").cast("long").alias("nulls"),
-                F.col(f"d{i}").cast("long").alias("distinct_values"),
                 (F.col(f"b{i}") if is_text else F.lit(None)).cast("long").alias("blank_values"),
                 (F.col(f"p{i}") if is_text else F.lit(None)).cast("long").alias("padded_values"),
             )
         )
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        # Adding 0.0 makes the two zeros of a double one value.
+        value = col + F.lit(0.0) if isinstance(types[c], T.DoubleType) else col
+        values.append(F.struct(F.lit(i).alias("column_no"), value.cast("string").alias("value")))
+    stats = raw.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    distinct = raw.select(F.inline(F.array(*values))).where(F.col("value").isNotNull()).distinct()
+    counted = distinct.groupBy("column_no").agg(F.count("*").alias("found"))
+    return stats.join(counted, "column_no", "left").select(
+        "column_name", "rows", "nulls", F.coalesce("found", F.lit(0)).cast("long").alias("distinct_values"),
+        "blank_values", "padded_values",
+    )
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
