@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tillroll.operators.profiling import raw_profile
+from tillroll.operators.profiling import exact_duplicate_rows, raw_profile
 from tillroll.schemas import RAW_SCHEMA
 
 
@@ -28,3 +28,9 @@ def test_raw_profile_counts_values_as_short_rows(spark):
     assert got["PAYMENT_METHOD"] == (6, 0, 1, 0, 6)
     assert len(got) == 9
     assert "Expand" not in optimized(found)
+
+
+def test_exact_duplicates_are_grouped_after_their_hashes(spark):
+    found = exact_duplicate_rows(raw_rows(spark))
+    assert sorted((r.USER_ID or "", r.copies) for r in found.collect()) == [("", 3), ("u1", 2)]
+    assert "xxhash64" in optimized(found)

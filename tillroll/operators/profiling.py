@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.codes import DELETION_REASONS, PAYMENT_METHODS, map_category, map_payment_method
 from tillroll.functions.dates import parse_day_month_year
+from tillroll.operators.key_search import rows_of_repeated_keys
 from tillroll.operators.staging import required_present
 from tillroll.schemas import RAW_COLUMNS
 
@@ -66,9 +67,13 @@ def raw_profile(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows (all nine columns, NULL equal to NULL) delivered more than once."""
+    """Raw rows (all nine columns, NULL equal to NULL) delivered more than once.
+
+    Whole rows are grouped only where another row has the same hash.
+    """
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        rows_of_repeated_keys(raw, F.xxhash64(*RAW_COLUMNS))
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
