@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.runtime import path_exists
 from tillroll.functions.dates import ntz
 from tillroll.operators.staging import stage_transactions
+from tillroll.sources.sinks import COMPRESSION
 
 PARTITION_COLUMN = "order_date"
 
@@ -29,7 +30,7 @@ def write_by_date(orders: DataFrame, path: str, replace_all: bool = True) -> Non
     """
     balanced = orders.hint("rebalance", PARTITION_COLUMN)
     replaced = "static" if replace_all else "dynamic"
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(PARTITION_COLUMN).parquet(path)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(PARTITION_COLUMN).parquet(path, compression=COMPRESSION)
 
 
 def read_by_date(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame:
