@@ -41,6 +41,25 @@ def test_looking_for_repeated_keys_moves_only_undecided_rows(spark, tmp_path):
     assert sum("strategy=broadcast" in line for line in joins) >= 3
 
 
+@pytest.mark.parametrize("bits", [64, 2**26])
+def test_join_in_place_equals_a_left_join(spark, monkeypatch, bits):
+    monkeypatch.setattr(key_search, "BITS", bits)
+    df = spark.createDataFrame([(i, f"k{i % 300}") for i in range(600)] + [(600, None)], "n int, k string")
+    few = spark.createDataFrame([(f"k{i}", i) for i in range(290, 310)] + [(None, 1)], "k string, w int")
+    got = key_search.join_in_place(df, few, "k").select("n", "k", "w")
+    want = df.join(few, "k", "left").select("n", "k", "w")
+    assert got.count() == 601 and got.exceptAll(want).isEmpty()
+
+
+def test_orders_without_update_are_not_shuffled(spark, tmp_path):
+    """The join that may shuffle meets only orders found in the bitmap."""
+    spark.range(50).select(F.col("id").cast("string").alias("k")).write.parquet(f"{tmp_path}/t")
+    spark.range(9).select(F.col("id").cast("string").alias("k"), "id").write.parquet(f"{tmp_path}/few")
+    found = key_search.join_in_place(spark.read.parquet(f"{tmp_path}/t"), spark.read.parquet(f"{tmp_path}/few"), "k")
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 3 and sum("strategy=broadcast" in line for line in joins) == 2
+
+
 def test_packed_keys_are_equal_only_where_texts_are(spark):
     md5 = hashlib.md5(b"a").hexdigest()
     texts = [md5, md5.upper(), md5 + "\n", bytes.fromhex("61" * 16).decode(), "61" * 16, "", "a", "a\0", "é"]

@@ -19,6 +19,7 @@ from tillroll.functions.codes import normalize_status
 from tillroll.functions.dates import ntz
 from tillroll.functions.keys import transaction_key
 from tillroll.functions.money import cents
+from tillroll.operators.key_search import join_in_place
 from tillroll.runtime import path_exists
 from tillroll.sources.steps import Step
 
@@ -65,9 +66,12 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_winners(orders: DataFrame, winners: DataFrame, updated_at: Column) -> DataFrame:
-    """Order rows with status, final price and update time taken from their winning update."""
+    """Order rows with status, final price and update time taken from their winning update.
+
+    Most orders never get an update, so only those that may have one are shuffled.
+    """
     w = winners.withColumnRenamed("transaction_key", ORDER_KEY)
-    joined = orders.join(w, ORDER_KEY, "left")
+    joined = join_in_place(orders, w, ORDER_KEY)
     has = F.col("w").isNotNull()
     replaced = {
         "order_status": F.when(has, F.col("w.status")).otherwise(F.col("order_status")),
