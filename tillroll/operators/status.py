@@ -137,7 +137,7 @@ def apply_batch_state(orders: DataFrame, state: DataFrame) -> DataFrame:
     """Order rows with status and final price from the merged state, and the batch day."""
     s = state.withColumnRenamed("transaction_key", ORDER_KEY)
     cols = orders.select("order_master_id", ORDER_KEY, "order_status", "original_final_price")
-    joined = cols.join(s, ORDER_KEY, "left")
+    joined = join_in_place(cols, s, ORDER_KEY)
     has = F.col("w").isNotNull()
     return joined.select(
         "order_master_id",
