@@ -7,7 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.functions.keys import packed
+from tillroll.functions.keys import packed, unpacked
 from tillroll.operators import key_search
 from tillroll.operators.orders import attach_product_keys
 
@@ -60,6 +60,13 @@ def test_orders_without_update_are_not_shuffled(spark, tmp_path):
     assert len(joins) == 3 and sum("strategy=broadcast" in line for line in joins) == 2
 
 
+def test_packed_texts_come_back(spark):
+    md5 = hashlib.md5(b"a").hexdigest()
+    texts = [md5, md5.upper(), "", "a", "é", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(unpacked(packed("t")).alias("t")).collect()
+    assert [r.t for r in rows] == texts
+
+
 def test_packed_keys_are_equal_only_where_texts_are(spark):
     md5 = hashlib.md5(b"a").hexdigest()
     texts = [md5, md5.upper(), md5 + "\n", bytes.fromhex("61" * 16).decode(), "61" * 16, "", "a", "a\0", "é"]

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tillroll.runtime import path_exists
 from tillroll.functions.dates import ntz
+from tillroll.functions.keys import packed, unpacked
 from tillroll.operators.staging import stage_transactions
 from tillroll.sources.sinks import COMPRESSION
 
 PARTITION_COLUMN = "order_date"
+ORDER_KEYS = ["order_master_id", "source_transaction_id", "user_master_id", "product_master_id"]
 
 
 def write_by_date(orders: DataFrame, path: str, replace_all: bool = True) -> None:
@@ -26,9 +28,11 @@ def write_by_date(orders: DataFrame, path: str, replace_all: bool = True) -> Non
 
     Rows are rebalanced on order_date first, so each task writes few date
     folders and a big date is split across tasks by adaptive execution instead
-    of landing in one.
+    of landing in one. Keys go through that shuffle as bytes, half as long.
     """
-    balanced = orders.hint("rebalance", PARTITION_COLUMN)
+    keys = [f.name for f in orders.schema if f.name in ORDER_KEYS and f.dataType.typeName() == "string"]
+    moved = orders.withColumns({k: packed(k) for k in keys}).hint("rebalance", PARTITION_COLUMN)
+    balanced = moved.withColumns({k: unpacked(k) for k in keys})
     replaced = "static" if replace_all else "dynamic"
     balanced.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(PARTITION_COLUMN).parquet(path, compression=COMPRESSION)
 
