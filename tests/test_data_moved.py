@@ -6,9 +6,32 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.monitoring import null_counts_per_load_day
 from tillroll.plans.incremental import read_by_date, write_by_date
 
 
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_null_counts_group_products_once(spark):
+    day, date = dt.datetime(2024, 1, 2), dt.date(2024, 1, 1)
+    rows = [
+        ("u1", "p1", "TOYS", date, "UPI", 5, day),
+        ("u1", "p1", "TOYS", None, None, 5, day),
+        ("u2", "p1", "OTHER", None, "UPI", None, day),
+        ("u2", "p2", "BEAUTY", date, "UPI", 5, day),
+    ]
+    ddl = "user_id string, product_id string, category string, purchase_date date, payment_method string, discount_percentage int, loaded_at timestamp_ntz"
+    found = null_counts_per_load_day(spark.createDataFrame(rows, ddl))
+    assert {(r.column_name, r.rows, r.nulls) for r in found.collect()} == {
+        ("first_purchase_date", 2, 0), ("first_sold_date", 3, 1),
+        ("order_date", 7, 4), ("payment_method", 7, 2), ("discount_percentage", 7, 2),
+    }
+    # For each table one grouping within the day and one of the day.
+    assert optimized(found).count("Aggregate [") == 6
+
+
 def test_keys_are_sent_to_their_dates_as_bytes(spark, tmp_path, monkeypatch):
     key = F.md5(F.col("id").cast("string"))
     orders = spark.range(20).select(key.alias("order_master_id"), F.lit("no md5").alias("user_master_id"), F.lit(dt.date(2024, 1, 1)).alias("order_date"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.codes import CATEGORIES
 from tillroll.functions.dates import ntz
 from tillroll.functions.money import PERCENT_TYPE, SUM_TYPE, cents
 
@@ -152,8 +153,8 @@ def null_counts_per_load_day(staging: DataFrame) -> DataFrame:
     """Rows and NULLs of watched master columns, for the tables built from each load day alone.
 
     All days are built in one pass. A day's line items are first counted per
-    product, category and user, which gives the users and products of that day;
-    an order stands once for each category its product has on that day.
+    product and per user, which gives the users and products of that day; an
+    order stands once for each category its product has on that day.
     """
     day = F.to_date("loaded_at").alias("load_date")
 
@@ -165,22 +166,24 @@ def null_counts_per_load_day(staging: DataFrame) -> DataFrame:
     # max(...is not null) is false where every date of the group is missing, as the earliest one then is too.
     dated = F.max(F.col("purchase_date").isNotNull()).alias("dated")
     users = staging.groupBy(day, "user_id").agg(dated)
+    # The categories of a product are bits of one number, those with a dated sale once more above them.
+    bit = F.call_function("shiftleft", F.lit(1), (F.array_position(F.array(*map(F.lit, CATEGORIES)), F.col("category")) - 1).cast("int"))
+    sold = F.bit_or(bit + F.when(F.col("purchase_date").isNotNull(), bit * 2 ** len(CATEGORIES)).otherwise(0))
     missing = {
         "order_date": F.col("purchase_date").isNull(),
         "payment_method": F.col("payment_method").isNull(),
         "discount_percentage": F.expr(f"try_cast(discount_percentage AS {PERCENT_TYPE})").isNull(),
     }
-    products = staging.groupBy(day, "product_id", "category").agg(
-        dated, F.count("*").alias("items"), *[F.count_if(c).alias(name) for name, c in missing.items()]
+    products = staging.groupBy(day, "product_id").agg(
+        sold.alias("sold"), F.count("*").alias("items"), *[F.count_if(c).alias(name) for name, c in missing.items()]
     )
-    orders = products.groupBy("load_date", "product_id").agg(
-        *[(F.count("*") * F.sum(name)).alias(name) for name in ("items", *missing)]
-    )
-    undated, every = F.count_if(~F.col("dated")), F.count("*")
+    rows = F.bit_count(F.col("sold").bitwiseAND(2 ** len(CATEGORIES) - 1))
+    dated_rows = F.bit_count(F.shiftright("sold", len(CATEGORIES)))
+    orders = {name: F.sum(rows * F.col(name)) for name in ("items", *missing)}
     return (
-        per_day(users, "master_users", {"first_purchase_date": undated}, every)
-        .unionByName(per_day(products, "master_products", {"first_sold_date": undated}, every))
-        .unionByName(per_day(orders, "master_orders", {name: F.sum(name) for name in missing}, F.sum("items")))
+        per_day(users, "master_users", {"first_purchase_date": F.count_if(~F.col("dated"))}, F.count("*"))
+        .unionByName(per_day(products, "master_products", {"first_sold_date": F.sum(rows - dated_rows)}, F.sum(rows)))
+        .unionByName(per_day(products, "master_orders", {name: orders[name] for name in missing}, orders["items"]))
     )
 
 
