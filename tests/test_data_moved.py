@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillroll.operators.monitoring import null_counts_per_load_day
+from tillroll.operators.quality import CATALOGUE, relationship_failures
 from tillroll.plans.incremental import read_by_date, write_by_date
 
 
@@ -14,6 +15,16 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rows_without_parent_are_counted_without_a_join(spark):
+    check = next(c for c in CATALOGUE if c.test == "relationships" and c.column == "user_master_id")
+    orders = spark.createDataFrame([("u1",), ("u1",), ("u2",), ("u3",), ("u3",), (None,)], "user_master_id string")
+    users = spark.createDataFrame([("u1",), ("u1",), ("u2",), ("u4",), (None,)], "user_master_id string")
+    found = relationship_failures(check, orders, {"master_users": users})
+    assert found.collect()[0].failures == 2
+    assert relationship_failures(check, orders.limit(0), {"master_users": users}).collect()[0].failures == 0
+    assert "Join" not in optimized(found)
+
+
 def test_null_counts_group_products_once(spark):
     day, date = dt.datetime(2024, 1, 2), dt.date(2024, 1, 1)
     rows = [
