@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 from tillroll.operators.monitoring import null_counts_per_load_day
 from tillroll.operators.quality import CATALOGUE, relationship_failures
 from tillroll.plans.incremental import read_by_date, write_by_date
+from tillroll.sources.steps import Step
 
 
 def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_first_step_joins_nothing_with_tables_still_empty(spark, tmp_path):
+    step = Step(spark, str(tmp_path))
+    batch = step.append("sales", spark.createDataFrame([("a",), ("b",)], "k string"))
+    before = step.before("sales_before", batch.schema)
+    known = step.aside(batch.where("k = 'c'"), "known")
+    for nothing in (before, known):
+        fresh = batch.join(nothing, "k", "left_anti")
+        assert "Join" not in optimized(fresh)
+        assert fresh.count() == 2
+
+
 def test_rows_without_parent_are_counted_without_a_join(spark):
     check = next(c for c in CATALOGUE if c.test == "relationships" and c.column == "user_master_id")
     orders = spark.createDataFrame([("u1",), ("u1",), ("u2",), ("u3",), ("u3",), (None,)], "user_master_id string")

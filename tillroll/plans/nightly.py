@@ -12,14 +12,17 @@ or not at all (see :mod:`tillroll.sources.steps`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ntz
+from tillroll.functions.keys import packed
 from tillroll.functions.money import CENTS_TYPE, SUM_TYPE, cents, convert
 from tillroll.operators.currency import latest_rate
 from tillroll.operators.dimensions import product_rows, user_rows
+from tillroll.operators.key_search import narrowed
 from tillroll.operators.orders import build_orders
 from tillroll.operators.quality import check_report
 from tillroll.operators.staging import stage_transactions
@@ -56,14 +59,22 @@ def merged_totals(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFra
     return both.groupBy(*keys).agg(*[merge(c) for c in stored.columns if c not in keys])
 
 
-def unseen(name: str, key: list[str], batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The combinations of ``key`` that ``batch`` has and ``stored`` has not, marked in column ``name``.
+def unseen(key: list[str], batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The combinations of ``key`` that ``batch`` has and ``stored`` has not.
 
     The stored rows are only read, never shuffled, while the batch's keys fit a broadcast.
     """
     wanted = batch.select(*key).distinct()
     known = stored.select(*key).join(wanted, key, "left_semi").distinct()
-    return wanted.join(known, key, "left_anti").withColumn(name, F.lit(1))
+    return wanted.join(known, key, "left_anti")
+
+
+def further_sales(owner: list[str], batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Each transaction of ``batch`` once per ``owner`` that ``known``, the stored sales of the same transactions, lacks."""
+    def sales(rows: DataFrame) -> DataFrame:
+        return rows.select(*owner, packed("transaction_id").alias("sale"))
+
+    return sales(batch).distinct().join(sales(known), [*owner, "sale"], "left_anti")
 
 
 def user_changes(batch: DataFrame, new_sales: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -107,6 +118,16 @@ def counted(changes: DataFrame) -> tuple[int, int]:
     return tuple(changes.agg(F.count_if("is_new"), F.count_if("is_changed")).first())
 
 
+def key_changes(sides: dict[str, DataFrame]) -> DataFrame:
+    """Per order key: ``is_new`` if it is added but not known, ``is_changed`` if it is both, or moved."""
+    rows = [df.select(packed(df.columns[0]).alias("key"), F.lit(side).alias("side")) for side, df in sides.items()]
+    on = {side: F.bool_or(F.col("side") == side) for side in ("added", "known", "moved")}
+    grouped = reduce(lambda a, b: a.union(b), rows).groupBy("key")
+    return grouped.agg(
+        (on["added"] & ~on["known"]).alias("is_new"), (on["added"] & on["known"] | on["moved"]).alias("is_changed")
+    )
+
+
 def further_categories(before: DataFrame, after: DataFrame) -> DataFrame:
     """Categories that products sold earlier have gained, each with one that the product had already."""
     had = before.groupBy("source_product_id").agg(F.min("category").alias("had"))
@@ -171,11 +192,13 @@ def advance_build(
 
 def advance_dimensions(step: Step, batch: DataFrame, stored: DataFrame, run_ts: dt.datetime) -> tuple[int, int]:
     """Update users and products; returns how many transactions of the batch are new, and how many known."""
-    seen = stored.select("transaction_id", "user_id", *PRODUCT).join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    keys = batch.select("transaction_id")
+    candidates = narrowed(stored.select("transaction_id", "user_id", *PRODUCT), "transaction_id", keys)
+    seen = candidates.join(keys.distinct(), "transaction_id", "left_semi")
     known = step.aside(seen.distinct(), "known_sales")
-    user_sales = unseen("is_new", ["user_id", "transaction_id"], batch, known)
-    product_sales = unseen("is_new", [*PRODUCT, "transaction_id"], batch, known)
-    buyers = unseen("is_new", [*PRODUCT, "user_id"], batch, stored)
+    user_sales = further_sales(["user_id"], batch, known)
+    product_sales = further_sales(PRODUCT, batch, known)
+    buyers = unseen([*PRODUCT, "user_id"], batch, stored)
 
     for table, totals, schema, key, keys, new, build, master in (
         ("user_totals", USER_TOTALS, USERS_SCHEMA, "user_id", ["user_id"],
@@ -188,7 +211,7 @@ def advance_dimensions(step: Step, batch: DataFrame, stored: DataFrame, run_ts:
         rows = enforce_schema(build(step.after(table, touched), F.col("built_at")), schema, master)
         step.replace_buckets(master, rows, f"source_{key}", touched)
         step.values[f"touched_{master}"] = touched
-    transactions = batch.select("transaction_id").distinct().count()
+    transactions = batch.select(packed("transaction_id")).distinct().count()
     again = known.select("transaction_id").distinct().count()
     return transactions - again, again
 
@@ -216,10 +239,9 @@ def advance_orders(step: Step, batch: DataFrame, rate: float | None, run_ts: dt.
     added = step.append("master_orders", enforce_schema(rows, ORDERS_SCHEMA, "master_orders"))
     # A key with more rows than before has changed; it is new if no earlier order had it.
     keys = added.select("source_transaction_id")
-    known = step.before("master_orders", ORDERS_SCHEMA).select("source_transaction_id").join(keys.distinct(), "source_transaction_id", "left_semi")
-    again = known if changed is None else known.union(changed)
-    new = keys.distinct().join(known.distinct(), "source_transaction_id", "left_anti").count()
-    return {"master_orders": (new, again.distinct().count())}
+    known = narrowed(step.before("master_orders", ORDERS_SCHEMA).select("source_transaction_id"), "source_transaction_id", keys)
+    sides = {"added": keys, "known": known} | ({} if changed is None else {"moved": changed})
+    return {"master_orders": counted(key_changes(sides))}
 
 
 def change_report(spark: SparkSession, before: dict, after: dict, changes: dict) -> DataFrame:
