@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
+from tillroll.operators.dimensions import product_metrics, user_metrics
 from tillroll.operators.monitoring import null_counts_per_load_day
-from tillroll.operators.quality import CATALOGUE, relationship_failures
+from tillroll.operators.quality import CATALOGUE, _unique_counts, relationship_failures
 from tillroll.plans.incremental import read_by_date, write_by_date
 from tillroll.sources.steps import Step
 
@@ -65,3 +67,37 @@ def test_keys_are_sent_to_their_dates_as_bytes(spark, tmp_path, monkeypatch):
     assert sent[0]["order_master_id"] == sent[0]["user_master_id"] == "binary"
     assert read_by_date(spark, str(tmp_path), orders).exceptAll(orders).isEmpty()
     assert read_by_date(spark, str(tmp_path), orders).count() == 20
+
+
+def test_distinct_sales_are_counted_without_shuffling_every_transaction(spark):
+    day, load = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    ddl = "transaction_id string, user_id string, product_id string, category string, purchase_date date, price double, discount_percentage int, final_price double, loaded_at timestamp_ntz"
+    rows = [
+        ("t0", "u1", "p1", "TOYS"), ("t0", "u1", "p1", "TOYS"), ("t0", "u1", "p1", "BEAUTY"), ("t0", "u2", "p1", "TOYS"),
+        ("t1", "u1", "p1", "TOYS"), ("t2", "u2", "p2", "TOYS"), ("t3", None, "p2", "TOYS"), (None, "u3", "p3", "TOYS"), (None, "u3", "p3", "TOYS"),
+    ]
+    staging = spark.createDataFrame([(*r, day, 2.0, 10, 1.5, load) for r in rows], ddl)
+    users, products = user_metrics(staging), product_metrics(staging)
+    assert {(r.user_id, r.total_orders, float(r.lifetime_cents)) for r in users.collect()} == {
+        ("u1", 2, 6.0), ("u2", 2, 3.0), ("u3", 0, 3.0), (None, 1, 1.5),
+    }
+    assert {(r.product_id, r.category, r.times_sold, r.unique_customers, r.price_count) for r in products.collect()} == {
+        ("p1", "TOYS", 2, 2, 4), ("p1", "BEAUTY", 1, 1, 1), ("p2", "TOYS", 2, 1, 2), ("p3", "TOYS", 0, 1, 2),
+    }
+    # Rows are picked by the bits of their keys before any whole key is grouped.
+    assert "getbit" in optimized(users) and "getbit" in optimized(products)
+    assert "Expand" not in optimized(products)
+
+
+def test_a_key_and_its_source_are_checked_in_one_row(spark):
+    checks = [(i, c) for i, c in enumerate(CATALOGUE) if c.relation == "master_orders" and c.test == "unique"]
+    md5 = {t: hashlib.md5(t.encode()).hexdigest() for t in "abcd"}
+    rows = [(md5["a"], "a"), (md5["a"], "a"), (md5["b"], "b"), (md5["b"], "c"), ("other", "c"), (None, "d"), (md5["d"], None), (None, None)]
+    orders = spark.createDataFrame(rows, "order_master_id string, source_transaction_id string")
+    found = {r.id: r.failures for r in _unique_counts(orders, checks).collect()}
+    # Keys a and b stand twice; so do sources a and c.
+    assert found == {checks[0][0]: 2, checks[1][0]: 2}
+    sound = orders.where("source_transaction_id = 'a'")
+    entries = _unique_counts(sound, checks)
+    assert {r.failures for r in entries.collect()} == {1}
+    assert optimized(entries).count("Generate explode") == 2
