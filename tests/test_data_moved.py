@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import product_metrics, user_metrics
 from tillroll.operators.monitoring import null_counts_per_load_day
+from tillroll.operators.privacy import masked_user_report
 from tillroll.operators.quality import CATALOGUE, _unique_counts, relationship_failures
 from tillroll.plans.incremental import read_by_date, write_by_date
 from tillroll.sources.steps import Step
@@ -101,3 +102,14 @@ def test_a_key_and_its_source_are_checked_in_one_row(spark):
     entries = _unique_counts(sound, checks)
     assert {r.failures for r in entries.collect()} == {1}
     assert optimized(entries).count("Generate explode") == 2
+
+
+def test_masked_orders_are_counted_by_short_keys(spark):
+    md5 = hashlib.md5(b"u1").hexdigest()
+    ddl = "user_master_id string, source_user_id string, total_orders long, lifetime_value double, is_deleted boolean, deleted_at timestamp_ntz, deleted_reason string"
+    users = spark.createDataFrame([(k, s, 1, 2.0, False, None, None) for k, s in ((md5, "u1"), ("no md5", "u2"), (None, None))], ddl)
+    orders = spark.createDataFrame([(md5,), (md5,), (None,)], "user_master_id string")
+    report = masked_user_report(users, orders)
+    assert {(r.user_master_id, r.source_user_id, r.order_rows) for r in report.collect()} == {(md5, "u1", 2), ("no md5", "u2", 0), (None, None, 0)}
+    grouped = next(line for line in optimized(report).splitlines() if "Aggregate [" in line)
+    assert "user_master_id" not in grouped.split("]")[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import ntz
-from tillroll.functions.keys import md5_key
+from tillroll.functions.keys import md5_key, packed, unpacked
 from tillroll.functions.text import normalize_id
 
 
@@ -92,9 +92,10 @@ def mask_orders(orders: DataFrame, requests: DataFrame, run_ts: dt.datetime) ->
 
 def masked_user_report(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Each masked user with the number of order rows that lead to them."""
-    per_user = orders.groupBy("user_master_id").agg(F.count("*").alias("order_rows"))
-    return users.join(per_user, "user_master_id", "left").select(
-        "user_master_id", "source_user_id", "total_orders", "lifetime_value", "is_deleted", "deleted_at", "deleted_reason",
+    per_user = orders.groupBy(packed("user_master_id").alias("_key")).agg(F.count("*").alias("order_rows"))
+    keyed = users.withColumn("_key", packed("user_master_id")).drop("user_master_id")
+    return keyed.join(per_user, "_key", "left").select(
+        unpacked("_key").alias("user_master_id"), "source_user_id", "total_orders", "lifetime_value", "is_deleted", "deleted_at", "deleted_reason",
         F.coalesce("order_rows", F.lit(0)).cast("long").alias("order_rows"),
     )
 
